@@ -160,6 +160,16 @@ def feed_quarantine(spark: SparkSession, source: str) -> DataFrame:
     return feed.quarantine(_feed(spark, source))
 
 
+def feed_corrections(spark: SparkSession, source: str) -> DataFrame:
+    """Resent feed rows whose later arrival changed a value, with the columns that changed."""
+    return feed.corrections(_feed(spark, source))
+
+
+def late_feed_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Feed rows received more than a day after their close time."""
+    return feed.late_rows(_feed(spark, source))
+
+
 def ingest_trade_feed(spark: SparkSession, source: str) -> DataFrame:
     """Load the feed into a new append-only store under the shared folder; return its current trades."""
     store = new_folder(spark, "trade_feed_store")

@@ -126,3 +126,17 @@ def test_stream_alerts_once_per_arrival(spark):
     feed_stream.start_large_trade_alerts(spark, source, _schema(spark), sink, ckpt).awaitTermination()
     alerts = sorted((r.file_name, r.line_no, r.column_name, r.value) for r in spark.read.parquet(sink).collect())
     assert alerts == [("f2", 3, "volume", -2.0), ("f2", 4, "volume", 150000000.0)]
+
+
+def test_corrections_list_changed_values_only(spark):
+    resend_same = row("f3", 2, "6", volume="NaN", close="2020-06-02T10:00:00.123", received="2020-06-03 10:00:00")
+    rows = spark.createDataFrame(BATCH_1 + BATCH_2 + [resend_same], FEED_SCHEMA)
+    got = [(r.trade_id, r.file_name, r.line_no, r.latest_file_name, r.changed_columns, r.volume, r.latest_volume)
+           for r in feed.corrections(rows).collect()]
+    assert got == [(1, "f1", 2, "f2", "volume", 1.5, 3.0)]
+
+
+def test_late_rows(spark):
+    rows = spark.createDataFrame(BATCH_1 + BATCH_2, FEED_SCHEMA)
+    got = [(r.file_name, r.line_no, r.delay_hours) for r in feed.late_rows(rows).collect()]
+    assert got == [("f2", 3, 12 * 24 + 2.0)]
