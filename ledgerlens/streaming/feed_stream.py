@@ -9,11 +9,10 @@ The feed arrives as files of text rows. Three streaming jobs read it:
   which files each batch took. Corrections are upserts by trade id: the
   current trades are the latest accepted arrival per id
   (:func:`ledgerlens.plans.feed.stored_trades`). Nothing is dropped as late.
-* :func:`start_daily_volume` does the same and, per micro-batch, recomputes
-  the daily valid volume of every close day the batch touched (the new rows'
-  days and the days of the versions they replace). Each recomputed day is
-  recorded in a manifest, so the current value of a day is the snapshot of
-  the last batch that touched it, even when a correction empties it.
+* :func:`start_daily_volume` keeps each trade's latest arrival in the
+  stream's state and writes, per micro-batch, the change each new version
+  makes to its day's count and volume (retracting the version it replaces).
+  The current daily volume is the sum of those changes.
 * :func:`start_large_trade_alerts` is stateless: every arrival with a volume or
   contract size below 0 or above 99,999,999 becomes an alert row in a file
   sink, which writes each batch exactly once across restarts.
@@ -21,13 +20,16 @@ The feed arrives as files of text rows. Three streaming jobs read it:
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions.numbers import out_of_range, parse_decimal_text
 from ledgerlens.functions.text import clean_symbol
-from ledgerlens.plans.feed import ACCEPTED, _arrivals, latest_versions, parse_feed
+from ledgerlens.plans.feed import _arrivals, parse_feed
 
 DAY = "dt_report"
 
@@ -76,65 +78,123 @@ def start_feed_ingest(
     return _start(read_feed_stream(spark, source, schema, files_per_batch), handle, checkpoint, available_now)
 
 
-def _valid_daily(current: DataFrame) -> DataFrame:
-    valid = current.where(
-        (F.col("volume") != 0) & F.col("contractsize").isNotNull() & F.col("close_time").isNotNull()
+# What the stream remembers per trade id: its latest accepted arrival and that version's contribution.
+VERSION_STATE = (
+    "received_us long, file_name string, line_no int, counted boolean, day date, "
+    "login_hash string, server_hash string, symbol string, volume double, is_nan boolean"
+)
+# Change of one (day, account, comma-free symbol) group caused by one trade version.
+VOLUME_DELTA = (
+    "dt_report date, login_hash string, server_hash string, symbol string, "
+    "d_trades long, d_volume double, d_nan long"
+)
+
+
+_STATE_COLUMNS = [f.strip().split(" ")[0] for f in VERSION_STATE.split(",")]
+_DELTA_COLUMNS = [f.strip().split(" ")[0] for f in VOLUME_DELTA.split(",")]
+
+
+def _delta(version: tuple, sign: int) -> tuple:
+    _, _, _, _, day, login, server, symbol, volume, is_nan = version
+    return (day, login, server, symbol, sign, sign * volume, sign * int(is_nan))
+
+
+def _apply_versions(key, batches, state):
+    """Keep the latest arrival of one trade; emit the retraction of the version it replaces and its own delta."""
+    import pandas as pd
+
+    rows = pd.concat(list(batches), ignore_index=True)
+    newest_row = rows.sort_values(["received_us", "file_name", "line_no"], kind="stable").iloc[-1]
+    newest = tuple(None if pd.isna(newest_row[c]) else newest_row[c] for c in _STATE_COLUMNS)
+    newest = newest[:3] + (bool(newest[3]),) + newest[4:9] + (bool(newest[9]),)
+    deltas = []
+    if state.exists:
+        old = tuple(state.get)
+        if (old[0], old[1], old[2]) >= (newest[0], newest[1], newest[2]):
+            return
+        if old[3]:
+            deltas.append(_delta(old, -1))
+    if newest[3]:
+        deltas.append(_delta(newest, 1))
+    state.update(newest)
+    if deltas:
+        yield pd.DataFrame(deltas, columns=_DELTA_COLUMNS)
+
+
+def versions(feed: DataFrame) -> DataFrame:
+    """Good feed rows as trade versions: arrival order and their contribution to daily volume.
+
+    A version counts when its volume is not NULL and not 0 (NaN counts), its
+    contract size is not NULL and it has a close time.
+    """
+    good = parse_feed(feed).where(F.col("reason").isNull())
+    volume = F.col("volume")
+    counted = (
+        volume.isNotNull() & (volume != 0) & F.col("contractsize").isNotNull() & F.col("close_time").isNotNull()
     )
-    return valid.groupBy(
-        F.to_date("close_time").alias(DAY),
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return good.select(
+        "trade_id",
+        F.timestamp_diff("MICROSECOND", epoch, F.col("received_at")).alias("received_us"),
+        "file_name",
+        "line_no",
+        counted.alias("counted"),
+        F.when(counted, F.to_date("close_time")).alias("day"),
         "login_hash",
         "server_hash",
         clean_symbol(F.col("symbol")).alias("symbol"),
-    ).agg(F.count(F.lit(1)).alias("trade_count"), F.sum("volume").alias("daily_volume"))
+        F.when(counted & ~F.isnan(volume), volume).otherwise(F.lit(0.0)).alias("volume"),
+        (counted & F.isnan(volume)).alias("is_nan"),
+    )
 
 
 def start_daily_volume(
     spark: SparkSession,
     source: str,
     schema,
-    store: str,
-    daily: str,
+    deltas: str,
     checkpoint: str,
     files_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep daily valid volume per account and comma-free symbol current as feed files arrive.
 
-    ``daily`` holds two tables: ``days`` (which batch last recomputed each
-    day) and ``rows`` (that batch's rows for the day).
+    Good rows are grouped by trade id into a stateful operator that remembers
+    each trade's latest arrival. A newer arrival (a correction or a late
+    resend) emits the negative of the version it replaces and its own positive
+    contribution, so each micro-batch touches only its own trades, however
+    large the history. Volumes are carried without NaN plus a NaN count, so a
+    correction can also clear a NaN. Deltas are written per batch id, and a
+    replayed batch overwrites its own partition. The state holds one row per
+    trade id seen.
     """
+    # Ship the state function with its helpers by value, so executors need not have this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    changes = (
+        versions(read_feed_stream(spark, source, schema, files_per_batch))
+        .groupBy("trade_id")
+        .applyInPandasWithState(_apply_versions, VOLUME_DELTA, VERSION_STATE, "append", "NoTimeout")
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrivals = _store_batch(batch, store, batch_id)
-        log = spark.read.parquet(store).where(F.col("status") == ACCEPTED)
-        ids = arrivals.where(F.col("status") == ACCEPTED).select("trade_id").distinct()
-        # Days touched: those of every stored version of the batch's trades (new and replaced).
-        touched = (
-            log.join(ids, "trade_id", "left_semi")
-            .select(F.to_date("close_time").alias(DAY))
-            .where(F.col(DAY).isNotNull())
-            .distinct()
-        )
-        candidates = (
-            log.withColumn(DAY, F.to_date("close_time"))
-            .join(touched, DAY, "left_semi")
-            .select("trade_id")
-            .distinct()
-        )
-        current = latest_versions(log.join(candidates, "trade_id", "left_semi"))
-        rows = _valid_daily(current).join(touched, DAY, "left_semi")
-        _write_batch(rows, f"{daily}/rows", batch_id, [])
-        _write_batch(touched, f"{daily}/days", batch_id, [])
+        _write_batch(batch, deltas, batch_id, [])
 
-    return _start(read_feed_stream(spark, source, schema, files_per_batch), handle, checkpoint, available_now)
+    writer = changes.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).outputMode("append")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
-def current_daily_volume(spark: SparkSession, daily: str) -> DataFrame:
-    """The latest snapshot of every day recomputed by :func:`start_daily_volume`."""
-    days = spark.read.parquet(f"{daily}/days").groupBy(DAY).agg(F.max("batch_id").alias("batch_id"))
-    rows = spark.read.parquet(f"{daily}/rows")
-    return rows.join(days, [DAY, "batch_id"], "left_semi").select(
-        DAY, "login_hash", "server_hash", "symbol", "trade_count", "daily_volume"
+def current_daily_volume(spark: SparkSession, deltas: str) -> DataFrame:
+    """Daily trade count and valid volume per account and comma-free symbol, from the stream's deltas."""
+    totals = spark.read.parquet(deltas).groupBy(DAY, "login_hash", "server_hash", "symbol").agg(
+        F.sum("d_trades").alias("trade_count"),
+        F.sum("d_volume").alias("volume"),
+        F.sum("d_nan").alias("nans"),
+    )
+    return totals.where(F.col("trade_count") > 0).select(
+        DAY, "login_hash", "server_hash", "symbol",
+        F.col("trade_count").cast("bigint").alias("trade_count"),
+        F.when(F.col("nans") > 0, F.lit(float("nan"))).otherwise(F.col("volume")).alias("daily_volume"),
     )
 
 

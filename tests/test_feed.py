@@ -102,14 +102,16 @@ def test_stream_ingest_survives_restart(spark):
 
 def test_stream_daily_volume_applies_corrections(spark):
     base = tempfile.mkdtemp(prefix="run-")
-    source, store, daily, ckpt = (os.path.join(base, n) for n in ("source", "store", "daily", "ckpt"))
+    source, daily, ckpt = (os.path.join(base, n) for n in ("source", "daily", "ckpt"))
     _write_files(spark, source, [BATCH_1])
-    feed_stream.start_daily_volume(spark, source, _schema(spark), store, daily, ckpt).awaitTermination()
+    feed_stream.start_daily_volume(spark, source, _schema(spark), daily, ckpt).awaitTermination()
+    # A restart over the same files changes nothing.
+    feed_stream.start_daily_volume(spark, source, _schema(spark), daily, ckpt).awaitTermination()
     before = {(r.dt_report, r.symbol): (r.trade_count, r.daily_volume)
               for r in feed_stream.current_daily_volume(spark, daily).collect()}
     assert before[(dt.date(2020, 6, 1), "EURUSD")] == (1, 1.5)
     _write_files(spark, source, [BATCH_2])
-    feed_stream.start_daily_volume(spark, source, _schema(spark), store, daily, ckpt).awaitTermination()
+    feed_stream.start_daily_volume(spark, source, _schema(spark), daily, ckpt).awaitTermination()
     after = {(r.dt_report, r.symbol): (r.trade_count, r.daily_volume)
              for r in feed_stream.current_daily_volume(spark, daily).collect()}
     assert after[(dt.date(2020, 6, 1), "EURUSD")] == (2, 3.0 + 150000000.0)
