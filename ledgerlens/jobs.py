@@ -44,14 +44,17 @@ def _audited(spark: SparkSession, source: str) -> dict[str, DataFrame]:
 # --- integrity and duplicates -------------------------------------------------
 
 def orphan_trades(spark: SparkSession, source: str) -> DataFrame:
+    """Trades whose account (login and server) matches no users row, enabled or not; NULL matches NULL."""
     return integrity.orphan_trades(_trades(spark, source), _users(spark, source))
 
 
 def users_without_trades(spark: SparkSession, source: str) -> DataFrame:
+    """Users rows whose account has no trade at all; repeated users rows all stay."""
     return integrity.users_without_trades(_users(spark, source), _trades(spark, source))
 
 
 def duplicate_users(spark: SparkSession, source: str) -> DataFrame:
+    """Every copy of a whole users row beyond its first."""
     return dedupe.extra_copies(_users(spark, source))
 
 
@@ -74,14 +77,17 @@ def dedupe_trades(spark: SparkSession, source: str) -> DataFrame:
 # --- audit -----------------------------------------------------------------------
 
 def missing_value_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Missing values (NULL, NaN, unparseable feed times) per table and column, only where there are any."""
     return audit.missing_value_counts(_audited(spark, source))
 
 
 def audited_columns(spark: SparkSession, source: str) -> DataFrame:
+    """Every column of the audited tables classified as text, numeric or other."""
     return audit.audited_columns(spark, _audited(spark, source))
 
 
 def quality_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Rule violations per table, rule and column across the audited tables, zero counts omitted."""
     return audit.quality_summary(_audited(spark, source))
 
 
@@ -91,72 +97,89 @@ def quality_audit(spark: SparkSession, source: str) -> DataFrame:
 
 
 def problem_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Trades failing an issue rule, once per rule and column, tagged with the reason."""
     return audit.problem_rows(_trades(spark, source))
 
 
 def user_problem_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Users rows failing an issue rule, once per rule and column, tagged with the reason."""
     return audit.problem_rows(_users(spark, source))
 
 
 def feed_problem_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Raw feed rows failing an issue rule (text rules on the raw text), tagged with the reason."""
     return audit.problem_rows(_feed(spark, source))
 
 
 def sales_warning_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Sale lines whose price or quantity is below 0 or above 99,999,999, once per failing column."""
     return audit.warning_rows(_sales(spark, source))
 
 
 def check_edge_spaces(spark: SparkSession, source: str) -> DataFrame:
+    """Trades whose text values start or end with a plain space, once per failing column."""
     return checks.edge_spaces(_trades(spark, source))
 
 
 def check_special_characters(spark: SparkSession, source: str) -> DataFrame:
+    """Trades whose text contains one of the sixteen flagged punctuation characters."""
     return checks.special_characters(_trades(spark, source))
 
 
 def check_long_strings(spark: SparkSession, source: str) -> DataFrame:
+    """Trades with text values longer than fifty code points."""
     return checks.long_strings(_trades(spark, source))
 
 
 def check_numeric_range(spark: SparkSession, source: str) -> DataFrame:
+    """Trades whose volume or contract size is below 0 or above 99,999,999 (a warning)."""
     return checks.numeric_range(_trades(spark, source))
 
 
 def check_volume_contract(spark: SparkSession, source: str) -> DataFrame:
+    """Trades with zero or negative volume but a positive contract size."""
     return checks.volume_contract(_trades(spark, source))
 
 
 def check_time_order(spark: SparkSession, source: str) -> DataFrame:
+    """Trades opened strictly after they closed."""
     return checks.time_order(_trades(spark, source))
 
 
 def check_missing_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Trades with any NULL value or a NaN number."""
     return checks.missing_rows(_trades(spark, source))
 
 
 def check_duplicate_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Every copy of a whole trades row beyond its first."""
     return checks.duplicate_rows(_trades(spark, source))
 
 
 def check_long_holding(spark: SparkSession, source: str) -> DataFrame:
+    """Trades held more than 365 whole days, with their holding days."""
     return checks.long_holding(_trades(spark, source))
 
 
 def holding_days(spark: SparkSession, source: str) -> DataFrame:
+    """Each trade's holding period in whole elapsed days, rounded down."""
     return checks.holding_days(_trades(spark, source))
 
 
 # --- raw feed ----------------------------------------------------------------------
 
 def coerce_timestamps(spark: SparkSession, source: str) -> DataFrame:
+    """Feed open and close times parsed leniently; text that is not an ISO time becomes NULL."""
     return feed.coerce_timestamps(_feed(spark, source))
 
 
 def strict_time_parse(spark: SparkSession, source: str) -> DataFrame:
+    """Feed close times parsed strictly; the job fails, naming the value, on any bad text."""
     return feed.strict_close_times(_feed(spark, source))
 
 
 def feed_quarantine(spark: SparkSession, source: str) -> DataFrame:
+    """Feed rows that cannot be loaded, with the first reason each fails."""
     return feed.quarantine(_feed(spark, source))
 
 
@@ -180,124 +203,152 @@ def ingest_trade_feed(spark: SparkSession, source: str) -> DataFrame:
 # --- statistics ------------------------------------------------------------------------
 
 def join_statistics(spark: SparkSession, source: str) -> DataFrame:
+    """Trade volume statistics per account currency (count, total, mean, min, max, sample stddev)."""
     return sales.join_statistics(_trades(spark, source), _users(spark, source))
 
 
 def category_sales_statistics(spark: SparkSession, source: str) -> DataFrame:
+    """Sale-line revenue statistics per catalog category."""
     return sales.category_sales_statistics(_sales(spark, source), read_table(spark, source, "product_catalog"))
 
 
 # --- daily series and the report ------------------------------------------------------------
 
 def date_spine(spark: SparkSession, source: str) -> DataFrame:
+    """The report calendar, June to September 2020; it reads no table."""
     return grid.date_spine(spark)
 
 
 def enabled_accounts(spark: SparkSession, source: str) -> DataFrame:
+    """Each enabled account with its currency, once per distinct account and currency."""
     return grid.enabled_accounts(_users(spark, source))
 
 
 def valid_trades(spark: SparkSession, source: str) -> DataFrame:
+    """Trades that count toward volume: non-zero volume (NaN counts) and a known contract size."""
     return daily.valid_trades(_trades(spark, source))
 
 
 def clean_symbol(spark: SparkSession, source: str) -> DataFrame:
+    """Each trade's symbol with every comma removed, next to the raw symbol."""
     from ledgerlens.functions.text import clean_symbol as clean
 
     return _trades(spark, source).select("trade_id", "symbol", clean(F.col("symbol")).alias("clean_symbol"))
 
 
 def daily_volume(spark: SparkSession, source: str) -> DataFrame:
+    """Valid trades per close day, account and raw symbol, labelled with the comma-free symbol."""
     return daily.daily_volume_raw(_trades(spark, source)).drop("raw_symbol")
 
 
 def daily_volume_clean(spark: SparkSession, source: str) -> DataFrame:
+    """Valid trades per close day, account and comma-free symbol."""
     return daily.daily_volume(_trades(spark, source))
 
 
 def first_trade_time(spark: SparkSession, source: str) -> DataFrame:
+    """Earliest close time per account and raw symbol over all trades."""
     return daily.first_trade_time(_trades(spark, source))
 
 
 def symbol_spelling_collisions(spark: SparkSession, source: str) -> DataFrame:
+    """Account-days where several raw symbols become one once commas are removed."""
     return daily.symbol_spelling_collisions(_trades(spark, source))
 
 
 def account_trades(spark: SparkSession, source: str) -> DataFrame:
+    """Each enabled account and currency paired with every trade of the account."""
     return grid.account_trades(_users(spark, source), _trades(spark, source))
 
 
 def calendar_grid(spark: SparkSession, source: str) -> DataFrame:
+    """Every report day crossed with every enabled account-trade pairing."""
     return grid.calendar_grid(_users(spark, source), _trades(spark, source))
 
 
 def report_row_number(spark: SparkSession, source: str) -> DataFrame:
+    """The report grid numbered within each day, account and raw symbol by currency."""
     return grid.report_row_number(_users(spark, source), _trades(spark, source))
 
 
 def rolling_volume_7d(spark: SparkSession, source: str) -> DataFrame:
+    """Per series and active day, the valid volume of that day and the six before it."""
     d = daily.rolling_7d(daily.daily_volume(_trades(spark, source)))
     return d.select(daily.DAY, *daily.SERIES, "daily_volume", "sum_volume_prev_7d")
 
 
 def rolling_active_days_7d(spark: SparkSession, source: str) -> DataFrame:
+    """Per series and active day, how many of the last seven days had a valid trade."""
     d = daily.rolling_7d(daily.daily_volume(_trades(spark, source)))
     return d.select(daily.DAY, *daily.SERIES, "trade_count", "active_days_7d")
 
 
 def running_volume_all(spark: SparkSession, source: str) -> DataFrame:
+    """Running valid volume over all series-days of all accounts, in day order."""
     d = daily.running_volume_all(daily.daily_volume(_trades(spark, source)))
     return d.select(daily.DAY, *daily.SERIES, "daily_volume", "sum_volume_prev_all")
 
 
 def running_period_volume(spark: SparkSession, source: str) -> DataFrame:
+    """Per series and active day, valid volume from August 1 to that day (capped at August 31)."""
     d = daily.period_to_date(daily.daily_volume(_trades(spark, source)))
     return d.select(daily.DAY, *daily.SERIES, "sum_volume_2020_08")
 
 
 def daily_login_rank(spark: SparkSession, source: str) -> DataFrame:
+    """Per day, dense rank of the logins that traded, by login hash descending."""
     d = daily.login_rank_by_day(daily.daily_volume(_trades(spark, source)))
     return d.select(daily.DAY, *daily.SERIES, "rank_count_prev_7d")
 
 
 def daily_metrics(spark: SparkSession, source: str) -> DataFrame:
+    """All daily per-series metrics: counts, volumes, 7-day windows, running totals, login rank."""
     return daily.daily_metrics(_trades(spark, source))
 
 
 def symbol_volume_rank(spark: SparkSession, source: str) -> DataFrame:
+    """Per login and symbol, dense rank of active days by 7-day volume, largest first."""
     d = daily.symbol_volume_rank(daily.rolling_7d(daily.daily_volume(_trades(spark, source))))
     return d.select(daily.DAY, *daily.SERIES, "sum_volume_prev_7d", "rank_volume_symbol_prev_7d")
 
 
 def grid_with_metrics(spark: SparkSession, source: str) -> DataFrame:
+    """The report grid with its daily metrics attached, before the final projection."""
     return report.grid_with_metrics(_users(spark, source), _trades(spark, source))
 
 
 def daily_trading_report(spark: SparkSession, source: str) -> DataFrame:
+    """The daily trading report as its SQL computes it, by row number descending."""
     return report.daily_trading_report(_users(spark, source), _trades(spark, source))
 
 
 def daily_trading_report_dense(spark: SparkSession, source: str) -> DataFrame:
+    """The filled daily report: one row per day, enabled account, currency and symbol."""
     return report.daily_trading_report_dense(_users(spark, source), _trades(spark, source))
 
 
 # --- sales --------------------------------------------------------------------------------
 
 def product_revenue(spark: SparkSession, source: str) -> DataFrame:
+    """Total revenue per product, in exact decimals."""
     return sales.product_revenue(_sales(spark, source))
 
 
 def revenue_rank(spark: SparkSession, source: str) -> DataFrame:
+    """Products ranked by revenue, largest first; NULL revenue first; ties share a rank."""
     return sales.revenue_rank(_sales(spark, source))
 
 
 def cumulative_sales_share(spark: SparkSession, source: str) -> DataFrame:
+    """Cumulative share of all revenue, products from the highest revenue down."""
     return sales.cumulative_sales_share(_sales(spark, source))
 
 
 def sales_in_date_range(spark: SparkSession, source: str) -> DataFrame:
+    """Sale lines dated June to September 2020, both ends included."""
     return sales.sales_in_date_range(_sales(spark, source))
 
 
 def trades_in_date_range(spark: SparkSession, source: str) -> DataFrame:
+    """Trades closed on a day from June to September 2020, both ends included."""
     return sales.trades_in_date_range(_trades(spark, source))
