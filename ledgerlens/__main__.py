@@ -1,6 +1,7 @@
 """Run one job over a folder of Parquet tables and write its result.
 
-    spark-submit -m ledgerlens daily_trading_report /data/trading /out/report
+    spark-submit --py-files ledgerlens.zip ledgerlens/__main__.py daily_trading_report /data/trading /out/report
+    python -m ledgerlens daily_trading_report /data/trading /out/report
     python -m ledgerlens --list
 
 The session comes from the environment (spark-submit settings, or a local
