@@ -84,18 +84,26 @@ def expand_copies(
 ) -> DataFrame:
     """Emit ``count`` copies of each row, numbered ``first`` .. ``first + count - 1`` in ``out``.
 
-    Counts above ``chunk`` are cut into chunks that are dealt round-robin to
-    tasks before the copies are generated.
+    Rows with at most ``chunk`` copies expand where they are. Larger counts are
+    cut into chunks that are dealt round-robin to tasks before their copies are
+    generated, so one very active series never generates its whole fan-out in
+    one task; only those rows pay for that extra shuffle.
     """
     n = F.col(count)
-    chunked = df.withColumn("__first", first).withColumn(
+    numbered = df.withColumn("__first", first)
+    # A count of zero (or NULL) emits nothing; sequence() would count down instead.
+    small = numbered.where((n >= 1) & (n <= chunk)).withColumn(
+        out, F.explode(F.sequence(F.col("__first"), F.col("__first") + n - 1))
+    )
+    chunked = numbered.where(n > chunk).withColumn(
         "__chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("int")))
     )
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = chunked.repartition(tasks)
     lo = F.col("__first") + F.col("__chunk") * chunk
     hi = F.col("__first") + F.least(n, (F.col("__chunk") + 1) * chunk) - 1
-    return spread.withColumn(out, F.explode(F.sequence(lo, hi))).drop("__first", "__chunk")
+    large = spread.withColumn(out, F.explode(F.sequence(lo, hi))).drop("__chunk")
+    return small.unionByName(large).drop("__first")
 
 
 def calendar_grid(

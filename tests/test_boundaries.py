@@ -156,3 +156,13 @@ def test_enabled_accounts_exact_text(spark):
     )
     got = sorted((r.login_hash, r.currency or "") for r in grid.enabled_accounts(users).collect())
     assert got == [("A", "USD"), ("A", "usd"), ("A ", "USD"), ("C", "")]
+
+
+def test_expand_copies_small_and_chunked_counts(spark):
+    from ledgerlens.operators.grid import expand_copies
+
+    rows = [("a", 0, 10), ("b", 3, 5), ("c", 7, 1), ("d", 0, None), ("e", 2, 0), ("f", 1, 12)]
+    df = spark.createDataFrame(rows, "k string, start int, n int")
+    out = expand_copies(df, "n", F.col("start"), "i", chunk=4).select("k", "i").collect()
+    expected = sorted((k, s + j) for k, s, n in rows for j in range(n or 0))
+    assert sorted((r.k, r.i) for r in out) == expected
