@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import clean_symbol
-from ledgerlens.operators.running import bucketed_running_sum
+from ledgerlens.operators.running import bucketed_running_sum, dense_rank_in_groups
 
 SERIES = ["login_hash", "server_hash", "symbol"]
 DAY = "dt_report"
@@ -112,8 +112,10 @@ def period_to_date(
 
 def login_rank_by_day(daily: DataFrame, out: str = "rank_count_prev_7d") -> DataFrame:
     """Per day, dense rank of login hashes in descending text order, a NULL login first."""
-    w = Window.partitionBy(DAY).orderBy(F.col("login_hash").desc_nulls_first())
-    return daily.withColumn(out, F.dense_rank().over(w).cast("int"))
+    ranked = dense_rank_in_groups(
+        daily, [DAY], "login_hash", F.col("login_hash").desc_nulls_first(), out
+    )
+    return ranked.withColumn(out, F.col(out).cast("int"))
 
 
 def running_volume_all(daily: DataFrame, order_keys: list[Column] | None = None) -> DataFrame:
