@@ -11,16 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.grid import expand_copies
+
 _COPIES = "__copies"
 
 
 def extra_copies(df: DataFrame) -> DataFrame:
-    """Every copy of a whole row beyond its first: k identical rows give k - 1 rows."""
+    """Every copy of a whole row beyond its first: k identical rows give k - 1 rows.
+
+    A row repeated very many times is re-emitted in chunks spread over tasks,
+    so one hot row never generates all of its copies in one task.
+    """
     cols = df.columns
-    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES)).where(F.col(_COPIES) > 1)
-    return grouped.select(
-        *cols, F.explode(F.sequence(F.lit(2), F.col(_COPIES))).alias("__copy")
-    ).drop("__copy")
+    grouped = df.groupBy(*cols).agg((F.count(F.lit(1)) - 1).alias(_COPIES)).where(F.col(_COPIES) > 0)
+    return expand_copies(grouped, _COPIES, F.lit(1), "__copy").select(*cols)
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

@@ -70,6 +70,19 @@ def test_duplicates_with_null(spark):
     assert dedupe.duplicate_count(df).first().n_rows == 2
 
 
+def test_hot_row_copies_beyond_one_chunk(spark):
+    hot = grid.COPY_CHUNK * 2 + 3
+    rows = (
+        [trade(1, "A", "EURUSD", 1.0, 1.0, "2020-06-01 10:00:00", HOUR)] * hot
+        + [trade(2, None, None, float("nan"), None, "2020-06-01 10:00:00", HOUR)] * 2
+        + [trade(3, "B", "GBPUSD", 1.0, 1.0, "2020-06-01 10:00:00", HOUR)]
+    )
+    df = _trades(spark, rows)
+    counted = dedupe.extra_copies(df).groupBy("trade_id").agg(F.count("*").alias("n"))
+    got = {(r.trade_id, r.n) for r in counted.collect()}
+    assert got == {(1, hot - 1), (2, 1)}
+
+
 def test_one_value_failing_two_rules_is_listed_twice(spark):
     rows = [trade(1, "A", " a,", 1.0, 1.0, "2020-06-01 10:00:00", HOUR)]
     got = sorted((r.rule, r.column_name) for r in audit.problem_rows(_trades(spark, rows)).collect())
