@@ -69,3 +69,21 @@ def test_cumulative_share_ends_at_one(spark, sf001):
         .first()
     )
     assert abs(last.cumulative_share - 1.0) < 1e-12
+
+
+def test_dense_rank_in_groups_equals_plain_window(spark, sf001):
+    trades = read_table(spark, sf001, "trades").select("server_hash", "login_hash", "symbol")
+    # Made-up rows for the test: NULL group, NULL value and a repeated value.
+    extra = spark.createDataFrame(
+        [(None, "a", "X"), (None, None, "Y"), ("s", None, "Z"), ("s", "b", "W"), ("s", "b", "V")],
+        "server_hash string, login_hash string, symbol string",
+    )
+    df = trades.unionByName(extra)
+    order = F.col("login_hash").desc_nulls_first()
+    ours = running.dense_rank_in_groups(df, ["server_hash"], "login_hash", order, "r")
+    plain = df.withColumn("b", F.dense_rank().over(Window.partitionBy("server_hash").orderBy(order)))
+    ours_counts = ours.groupBy("server_hash", "login_hash", "r").count()
+    plain_counts = plain.groupBy("server_hash", "login_hash", F.col("b").alias("r")).count()
+    assert ours.count() == df.count()
+    assert ours_counts.exceptAll(plain_counts).count() == 0
+    assert plain_counts.exceptAll(ours_counts).count() == 0
