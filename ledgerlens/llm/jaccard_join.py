@@ -285,3 +285,15 @@ def near_duplicate_groups(
     return rows.join(classes, (rows["set_id"] == classes["set_id"]) & (rows["size"] > 0), "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+
+
+def keep_one_of_each_group(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
+    """The rows of `docs`, one of each group of near copies (their first row) and all others.
+
+    Groups are those of near_duplicate_groups over column text. Texts without words all stay, and
+    every row counts by itself, whether or not its doc_id occurs elsewhere.
+    """
+    rows = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place")), "rows")
+    groups = near_duplicate_groups(rows.select("place", "row.text"), percent, width, "place")
+    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("place"))
+    return rows.join(others, "place", "left_anti").select("row.*")

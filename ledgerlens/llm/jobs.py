@@ -7,9 +7,37 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import jaccard_join, main_text, packing, perplexity, sanitise, sharding, topk
+from ledgerlens.llm import (
+    jaccard_join, main_text, mixing, packing, perplexity, sanitise, sharding, site_quality, topk, toxicity)
 from ledgerlens.sources.folder import read_table
 
+#: Shares of all tokens that documents of each kind have in a mixture.
+MIXTURE = {"good": 0.95, "poor": 0.04, "toxic": 0.01}
+
+
+def labelled_domains(labels: DataFrame) -> DataFrame:
+    """Rows (doc_id, domain) that name the domain of labelled documents: good, poor or toxic."""
+    return labels.select("doc_id", F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(
+        F.col("quality") == 1, "good").alias("domain"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is; a fifth of the documents, by a checksum of doc_id, is never learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return toxicity.score_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), held_out)
+
+
+def quality_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document by its text, its source and its source's part in that language."""
+    return site_quality.judge_sites_and_texts(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), F.col("source"), F.col("lang"))
+
+
+def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to take every document for a mixture of mostly good ones."""
+    return mixing.mixing_rates(
+        read_table(spark, folder, "documents"), labelled_domains(read_table(spark, folder, "labels")), MIXTURE)
+
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the smallest id among its near copies (4-word shingles, similarity 0.85)."""
