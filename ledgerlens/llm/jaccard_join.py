@@ -22,7 +22,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -33,7 +33,10 @@ from ledgerlens.llm.words import find_words, mix, shingles, text_slices
 SKETCH_WORDS = 16
 FREQUENT_ROWS = 64
 FREQUENT_LIMIT = 1 << 20
-FILTER_WORDS = 1 << 20
+FILTER_BITS = 1 << 26
+#: Frequent shingles are known by their upper 40 bits.
+SHORTER = np.uint64(24)
+HOT_PARTS = 64
 SUBSET_SIZES = 24
 
 
@@ -80,49 +83,75 @@ def _describe(batches, width: int):
 
 
 def _low_shingles(batches, width: int, percent: int):
-    """The shingles of each text that its inverted lists are likely to use."""
+    """The shingles of each different set that its inverted lists are likely to use."""
+    done = set()
     for batch in batches:
         found = [np.zeros(0, np.uint64)]
         for _, members in shingle_sets(batch.column(1), width):
+            if not len(members) or (own := set_id(members)) in done:
+                continue
+            done.add(own)
             prefix = len(members) - least_shared(len(members), percent) + 1
             found.append(members[: prefix + prefix // 2 + 8])
-        yield pa.RecordBatch.from_arrays([_as_long(np.concatenate(found))], ["shingle"])
+        yield pa.RecordBatch.from_arrays([_as_long(np.concatenate(found) >> SHORTER)], ["shingle"])
 
 
 def _postings(batches, width: int, percent: int, boundary: int, frequent):
     """Subsets of small sets and the rarest shingles of large ones, each with its set."""
-    common = frequent.value
+    common, done = frequent.value, set()
     for batch in batches:
-        keys, shared, ids, sizes, places = [], [], [], [], []
+        keys, shared, ids, sizes, places, hot = [], [], [], [], [], []
+
+        def add(key: np.ndarray, own: np.uint64, size: int, subset: int, place, frequent) -> None:
+            for column, value in ((keys, key), (shared, subset), (ids, own), (sizes, size), (places, place), (hot, frequent)):
+                column.append(np.broadcast_to(value, len(key)))
+
         for _, members in shingle_sets(batch.column(1), width):
             size = len(members)
-            if not size:
+            if not size or (own := set_id(members)) in done:
                 continue
-            own = set_id(members)
+            done.add(own)
             need = least_shared(size, percent)
             if size <= boundary:
                 spread = mix(members)
                 total = spread.sum(keepdims=True)
                 for left_out in range(size - need + 1):
                     subsets = [total - spread[list(gone)].sum() for gone in combinations(range(size), left_out)]
-                    keys.append(mix(np.concatenate(subsets) + np.uint64(size - left_out)))
-                    shared.append(np.full(len(subsets), size - left_out))
-                    places.append(np.zeros(len(subsets), np.int64))
+                    add(mix(np.concatenate(subsets) + np.uint64(size - left_out)), own, size, size - left_out, 0, False)
             if size > boundary * percent // 100:
-                at = np.minimum(np.searchsorted(common, members), max(len(common) - 1, 0))
-                is_common = common[at] == members if len(common) else np.zeros(size, bool)
-                order = np.concatenate((members[~is_common], members[is_common]))[: size - need + 1]
-                keys.append(order)
-                shared.append(np.zeros(len(order), np.int64))
-                places.append(np.arange(len(order)))
-            rows = sum(map(len, keys)) - sum(map(len, ids))
-            ids.append(np.full(rows, own))
-            sizes.append(np.full(rows, size))
+                short = members >> SHORTER
+                at = np.minimum(np.searchsorted(common, short), max(len(common) - 1, 0))
+                is_common = common[at] == short if len(common) else np.zeros(size, bool)
+                order = np.argsort(is_common, kind="stable")[: size - need + 1]
+                add(members[order], own, size, 0, np.arange(len(order)), is_common[order])
         if keys:
+            flags = np.concatenate(hot)
+            own = np.concatenate(ids)
+            part = np.where(flags, own >> np.uint64(32), 0).astype(np.int64) % HOT_PARTS
             yield pa.RecordBatch.from_arrays(
-                [_as_long(np.concatenate(keys)), _as_long(np.concatenate(ids))]
-                + [pa.array(np.concatenate(x).astype(np.int64)) for x in (shared, sizes, places)],
-                ["key", "set_id", "shared", "size", "place"])
+                [_as_long(np.concatenate(keys)), _as_long(own)]
+                + [pa.array(np.concatenate(x).astype(np.int64)) for x in (shared, sizes, places)] + [pa.array(part), pa.array(flags)],
+                ["key", "set_id", "shared", "size", "place", "part", "hot"])
+
+
+def _mark(number: str) -> Column:
+    """The bit that stands for a number in a filter."""
+    return F.xxhash64(number).bitwiseAND(FILTER_BITS - 1)
+
+
+def _filter_of(numbers: DataFrame) -> np.ndarray:
+    """A bit set of fixed size with the marks of the only column of `numbers`."""
+    marks = numbers.select(_mark(numbers.columns[0]).alias("mark"))
+    words = marks.groupBy(F.shiftright("mark", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(mark & 63 as int))")).alias("bits")).toPandas()
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return bits
+
+
+def _is_marked(bits: np.ndarray, marks: pa.Array) -> np.ndarray:
+    marks = np.asarray(marks)
+    return (bits[marks >> 6] >> (marks & 63) & 1).astype(bool)
 
 
 def _wanted_sets(batches, width: int, wanted):
@@ -130,8 +159,7 @@ def _wanted_sets(batches, width: int, wanted):
     bits = wanted.value
     for batch in batches:
         ids, members_of = [], []
-        own = np.asarray(pa.compute.fill_null(batch.column(0), -1)).astype(np.int64)
-        hit = np.flatnonzero(bits[(own >> 6) & (FILTER_WORDS - 1)] >> (own & 63) & 1)
+        hit = np.flatnonzero(_is_marked(bits, batch.column(0)))
         for _, members in shingle_sets(batch.column(1).take(pa.array(hit)), width):
             if len(members):
                 ids.append(set_id(members))
@@ -173,14 +201,9 @@ def _similar(texts: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, pe
         .where((total - differ) * 100 >= percent * (total + differ)).select("a", "b", total.alias("total")), "pairs")
     owners = (
         pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-        .join(sets.select("set_id", "owner"), "set_id").select(F.coalesce("owner", F.lit(-1)).alias("owner")))
-    words = (
-        owners.groupBy(F.shiftright("owner", 6).bitwiseAND(FILTER_WORDS - 1).alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(owner & 63 as int))")).alias("bits")).toPandas())
-    bits = np.zeros(FILTER_WORDS, np.int64)
-    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    members = texts.mapInArrow(
-        partial(_wanted_sets, width=width, wanted=spark.sparkContext.broadcast(bits)),
+        .join(sets.select("set_id", "owner"), "set_id").select("owner"))
+    members = texts.select(_mark("doc_id"), "text").mapInArrow(
+        partial(_wanted_sets, width=width, wanted=spark.sparkContext.broadcast(_filter_of(owners))),
         "set_id long, members array<long>")
     shared = F.size(F.array_intersect("members_a", "members_b"))
     return (
@@ -220,18 +243,14 @@ def near_duplicate_groups(
         .groupBy("shingle").count().where(F.col("count") >= FREQUENT_ROWS)
         .orderBy(F.desc("count")).limit(FREQUENT_LIMIT).select("shingle").toPandas())
     common = np.sort(frequent["shingle"].to_numpy(np.int64).view(np.uint64))
+    # A list of very many sets is cut into parts; the first of each part meet in the next step.
     postings = texts.mapInArrow(
         partial(_postings, width=width, percent=percent, boundary=boundary,
                 frequent=spark.sparkContext.broadcast(common)),
-        "key long, set_id long, shared long, size long, place long")
-
-    # A list of very many sets is cut into parts; the first of each part meet in the next step.
-    part = F.pmod(F.xxhash64("set_id"), F.lit(64))
-    hot = spark.createDataFrame(frequent.assign(hot=True), "shingle long, hot boolean")
+        "key long, set_id long, shared long, size long, place long, part long, hot boolean")
     in_list = Window.partitionBy("key", "shared", "part").orderBy("size", "set_id")
     lists = stored(
-        postings.distinct().join(hot, F.col("key") == F.col("shingle"), "left")
-        .withColumn("part", F.when(F.col("hot"), part).otherwise(0))
+        postings.repartition("key", "shared", "part").distinct()
         .withColumn("before", F.lag("set_id").over(in_list))
         .withColumn("first", F.first("set_id").over(in_list))
         .withColumn("first_size", F.first("size").over(in_list))
@@ -288,12 +307,19 @@ def near_duplicate_groups(
 
 
 def keep_one_of_each_group(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
-    """The rows of `docs`, one of each group of near copies (their first row) and all others.
+    """The rows of `docs`, one of each group of near copies and all others.
 
-    Groups are those of near_duplicate_groups over column text. Texts without words all stay, and
-    every row counts by itself, whether or not its doc_id occurs elsewhere.
+    Groups are those of near_duplicate_groups over column text. Rows that agree in doc_id and text
+    count as one. Different documents without words all stay.
     """
-    rows = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place")), "rows")
-    groups = near_duplicate_groups(rows.select("place", "row.text"), percent, width, "place")
-    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("place"))
-    return rows.join(others, "place", "left_anti").select("row.*")
+    key = F.xxhash64(F.col("doc_id").cast("string"), F.lit("/"), F.col("text").cast("string"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    groups = stored(near_duplicate_groups(docs.select(key.alias("key"), "text"), percent, width, "key"), "groups")
+    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("key"))
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("key"))
+    shared = docs.sparkSession.sparkContext.broadcast(_filter_of(dropped.union(repeated)))
+    # Most rows surely stay and never move.
+    in_question = F.arrow_udf(lambda mark: pa.array(_is_marked(shared.value, mark)), "boolean")(_mark("key"))
+    rows = rows.withColumn("in_question", in_question)
+    settled = rows.where("in_question").join(dropped, "key", "left_anti").dropDuplicates(["key"])
+    return rows.where("not in_question").select("row").union(settled.select("row")).select("row.*")
