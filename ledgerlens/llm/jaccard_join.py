@@ -6,11 +6,10 @@ any further comparison. A large set enters the inverted lists of its rarest
 shingles; sets that meet there are compared in full. The boundary between the
 two is where the estimated work is least.
 
-Equal sets are one class from the start, and only classes are compared. Within a
-list each class is first compared with the smallest and the next smaller one, so
-a large group of near copies is joined by about as many comparisons as it has
-members. Remaining pairs are compared only where a list still holds classes that
-are not connected yet.
+Equal sets are one class from the start, and only classes are compared. Each class is
+first compared with the smallest one it meets, so a large group of near copies is
+joined by about as many comparisons as it has members. Remaining pairs are compared
+only where a list still holds classes that are not connected yet, neighbours by size first.
 """
 
 from __future__ import annotations
@@ -199,6 +198,8 @@ def _similar(texts: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, pe
     pairs = stored(
         pairs.join(left, "a").join(right, "b")
         .where((total - differ) * 100 >= percent * (total + differ)).select("a", "b", total.alias("total")), "pairs")
+    if pairs.isEmpty():
+        return pairs.select("a", "b")
     owners = (
         pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
         .join(sets.select("set_id", "owner"), "set_id").select("owner"))
@@ -211,6 +212,11 @@ def _similar(texts: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, pe
         .where(shared * 100 >= percent * (F.col("total") - shared)).select("a", "b").distinct())
 
 
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """The different pairs (a, b), the greater number first, written to the shared folder."""
+    return stored(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")
+
+
 def near_duplicate_groups(
     docs: DataFrame, percent: int = 85, width: int = 4, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -267,32 +273,35 @@ def near_duplicate_groups(
     next_heads = (
         large.where("hot and before is null").withColumn("other", F.lag("set_id").over(heads))
         .where("other is not null").select(F.col("set_id").alias("a"), F.col("other").alias("b")))
-    near = large.where("before is not null").select(
-        F.col("set_id").alias("a"), F.explode(F.array("before", "first")).alias("b")).union(next_heads)
-    tried = stored(near.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "tried")
+    firsts = (
+        large.where("before is not null").groupBy("set_id").agg(F.min(F.struct("first_size", "first")).alias("first"))
+        .select(F.col("set_id").alias("a"), F.col("first.first").alias("b")))
+    tried = _ordered(firsts.union(next_heads))
     links = stored(subset_links.union(_similar(texts, sets, tried, width, percent)), "links")
     groups = stored(connected_components(links), "groups")
 
-    # Where a list still holds sets of several components, all its pairs across them count.
-    placed = large.select("key", "set_id", "size", "place").join(
-        groups.withColumnRenamed("node", "set_id"), "set_id", "left"
-    ).withColumn("component", F.coalesce("component", "set_id"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    left = stored(placed.join(mixed.select("key"), "key", "left_semi"), "mixed")
-    right = left.toDF("other", "key", "other_size", "other_place", "other_component")
-    most = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
-    rest = (
-        left.join(right, "key")
-        .where(
-            (F.col("set_id") > F.col("other")) & (F.col("component") != F.col("other_component"))
-            & (F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent)
-            & (most * (100 + percent) >= (F.col("size") + F.col("other_size")) * percent))
-        .select(F.col("set_id").alias("a"), F.col("other").alias("b")).distinct()
-        .join(tried, ["a", "b"], "left_anti"))
-    more = stored(_similar(texts, sets, rest, width, percent), "links")
-    if not more.isEmpty():
-        links = links.union(more)
-        groups = stored(connected_components(links), "groups")
+    # Where a list still holds sets of several components, neighbours and then all its pairs across them count.
+    for neighbours in (True, False):
+        placed = large.select("key", "set_id", "size", "place", "before").join(
+            groups.withColumnRenamed("node", "set_id"), "set_id", "left"
+        ).withColumn("component", F.coalesce("component", "set_id"))
+        mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        left = stored(placed.join(mixed.select("key"), "key", "left_semi"), "mixed")
+        right = left.select("key", *(F.col(x).alias(f"other_{x}") for x in ("set_id", "size", "place", "component")))
+        most = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+        among = F.col("before") == F.col("other_set_id") if neighbours else F.col("set_id") > F.col("other_set_id")
+        rest = _ordered(
+            left.join(right, (left["key"] == right["key"]) & among)
+            .where(
+                (F.col("component") != F.col("other_component"))
+                & (F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent)
+                & (most * (100 + percent) >= (F.col("size") + F.col("other_size")) * percent))
+            .select(F.col("set_id").alias("a"), F.col("other_set_id").alias("b"))).join(tried, ["a", "b"], "left_anti")
+        more = stored(_similar(texts, sets, rest, width, percent), "links")
+        tried = tried.union(rest)
+        if not more.isEmpty():
+            links = links.union(more)
+            groups = stored(connected_components(links), "groups")
 
     smallest = (
         sets.join(groups, sets["set_id"] == groups["node"]).groupBy("component").agg(F.min("owner").alias("component_id")))
