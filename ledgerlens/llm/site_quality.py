@@ -67,13 +67,19 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray,
     x = np.column_stack([np.clip((features - middle) / scale, -8, 8), np.ones(len(features))])
     weights = np.zeros(x.shape[1])
     penalty = np.append(np.full(x.shape[1] - 1, RIDGE), 1e-6)
+
+    def loss(at: np.ndarray) -> float:
+        z = x @ at
+        return float(np.logaddexp(0, z).sum() - labels @ z + (penalty * at * at).sum() / 2)
+
     for _ in range(FITTING_TURNS):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         slope = x.T @ (p - labels) + penalty * weights
-        bend = (x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty)
-        move = np.linalg.solve(bend, slope)
-        weights -= move / max(1.0, float(np.abs(move).max()) / 2)
-        if np.abs(move).max() < 1e-6:
+        move = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty), slope)
+        while np.abs(move).max() > 1e-6 and loss(weights - move) > loss(weights):
+            move /= 2
+        weights -= move
+        if np.abs(move).max() <= 1e-6:
             break
     return middle, scale, weights
 
