@@ -165,8 +165,8 @@ def test_gradient_of_the_network():
 def test_site_quality(spark, labelled):
     docs, labels = labelled
     found = site_quality.judge_sites_and_texts(docs, labels, F.col("source"), F.col("lang"))
-    rows = found.join(labels, "doc_id").collect()
-    assert len(rows) == 600 and sum(r["kept"] == bool(r["quality"]) for r in rows) >= 0.98 * len(rows)
+    rows = found.join(labels.withColumnRenamed("quality", "label"), "doc_id").collect()
+    assert len(rows) == 600 and sum(r["kept"] == bool(r["label"]) for r in rows) >= 0.98 * len(rows)
 
 
 def test_mixture_meets_its_targets(spark, labelled):
