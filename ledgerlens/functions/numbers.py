@@ -11,9 +11,9 @@ RANGE_LOW = 0
 RANGE_HIGH = 99_999_999
 
 # A signed decimal with '.' as the point: 12, -3.5, .25, 4.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # A signed whole number.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def is_float_type(data_type: DataType) -> bool:
@@ -47,11 +47,6 @@ def parse_decimal_text(text: Column) -> Column:
     )
 
 
-def is_bad_decimal_text(text: Column) -> Column:
-    """True when non-NULL text is neither a plain decimal nor 'NaN'."""
-    return text.isNotNull() & parse_decimal_text(text).isNull()
-
-
 def parse_integer_text(text: Column) -> Column:
     """Parse a whole number that fits in 64 bits; NULL otherwise."""
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))

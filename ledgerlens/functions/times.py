@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # Text times the library accepts: a date, optionally followed by a space or 'T'
 # and a time of day with up to six fraction digits.
-ISO_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
+ISO_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?\z"
 # The same, without the bare-date form; used when loading feed rows.
-ISO_DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+ISO_DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -19,11 +19,6 @@ def lenient_timestamp(text: Column, pattern: str = ISO_TIME_TEXT) -> Column:
     return F.when(text.rlike(pattern), text.try_cast("timestamp_ntz"))
 
 
-def is_bad_time_text(text: Column, pattern: str = ISO_TIME_TEXT) -> Column:
-    """True when non-NULL text does not parse under :func:`lenient_timestamp`."""
-    return text.isNotNull() & lenient_timestamp(text, pattern).isNull()
-
-
 def strict_timestamp(text: Column, label: str, pattern: str = ISO_TIME_TEXT) -> Column:
     """Parse ISO text to a zoneless timestamp and fail the query on any value that does not parse."""
     parsed = lenient_timestamp(text, pattern)
@@ -49,4 +44,5 @@ def as_timestamp(value: Column, data_type) -> Column:
 def holding_days(open_time: Column, close_time: Column) -> Column:
     """Whole days elapsed from open to close, rounded down (-1 hour gives -1)."""
     micros = F.timestamp_diff("MICROSECOND", open_time, close_time)
-    return F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int")
+    # Whole numbers keep every microsecond, however long the span.
+    return ((micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("int")

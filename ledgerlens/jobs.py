@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import daily, dedupe, grid, integrity
 from ledgerlens.plans import audit, checks, feed, report, sales
-from ledgerlens.sources.folder import read_table, read_tables
-from ledgerlens.sources.shared import new_folder
+from ledgerlens.sources.folder import read_table, read_tables, table_path
+from ledgerlens.sources.shared import new_folder, path_exists
 
 # The tables of a trading platform's database that the audit covers.
 AUDITED_TABLES = ["trades", "users", "trade_feed", "product_sales", "product_catalog"]
@@ -91,9 +91,18 @@ def quality_summary(spark: SparkSession, source: str) -> DataFrame:
     return audit.quality_summary(_audited(spark, source))
 
 
-def quality_audit(spark: SparkSession, source: str) -> DataFrame:
-    """The audit's findings; orphan, idle-user, problem and warning rows are in :func:`audit.quality_audit`."""
-    return audit.quality_audit(_audited(spark, source)).findings
+def quality_audit(
+    spark: SparkSession, source: str, tables: list[str] = AUDITED_TABLES, rows_folder: str | None = None
+) -> DataFrame:
+    """The audit's findings over those of ``tables`` that the source has.
+
+    The offending rows, trades without an account and accounts without a trade are written below
+    ``rows_folder`` (a new folder in the shared one by default).
+    """
+    present = [name for name in tables if path_exists(spark, table_path(source, name))]
+    result = audit.quality_audit(read_tables(spark, source, present))
+    audit.write_rows(result, rows_folder or new_folder(spark, "audit"))
+    return result.findings
 
 
 def problem_rows(spark: SparkSession, source: str) -> DataFrame:

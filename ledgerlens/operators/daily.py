@@ -32,10 +32,6 @@ def valid_trades(trades: DataFrame) -> DataFrame:
     return trades.where((F.col("volume") != 0) & F.col("contractsize").isNotNull())
 
 
-def with_clean_symbol(trades: DataFrame) -> DataFrame:
-    return trades.withColumn("symbol", clean_symbol(F.col("symbol")))
-
-
 def daily_volume_raw(trades: DataFrame) -> DataFrame:
     """Per close day, account and raw symbol: trade count and volume, labelled with the comma-free symbol.
 

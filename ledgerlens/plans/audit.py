@@ -54,17 +54,17 @@ IDENTIFIER_COLUMNS = ("trade_id", "id")
 MAX_HOLDING_DAYS = 365
 
 _MESSAGES = {
-    "edge_spaces": "Column %s contains %d rows with leading/trailing spaces",
-    "special_characters": "Column %s contains %d rows with special characters",
-    "long_string": "Column %s contains %d rows with excessively long strings",
-    "out_of_range": "Column %s contains %d rows outside the accepted range",
-    "missing_value": "Column %s contains %d missing values",
-    "nonpositive_volume": "Table %s contains %d rows with volume <= 0 but contractsize > 0",
-    "open_after_close": "Table %s contains %d rows where open_time is later than close_time",
-    "long_holding": "Table %s contains %d rows where the holding period exceeds one year",
-    "duplicate_row": "Table %s contains %d duplicate rows",
-    "orphan_trade": "Table %s contains %d rows whose login_hash + server_hash is absent from users",
-    "user_without_trade": "Table %s contains %d rows whose login_hash + server_hash has no trade",
+    "edge_spaces": "%s: %d values start or end with a space",
+    "special_characters": "%s: %d values have punctuation",
+    "long_string": "%s: %d values are longer than 50 characters",
+    "out_of_range": "%s: %d values are out of range",
+    "missing_value": "%s: %d values are missing",
+    "nonpositive_volume": "%s: %d trades have a contract size but no positive volume",
+    "open_after_close": "%s: %d trades close before they open",
+    "long_holding": "%s: %d trades were held for over 365 days",
+    "duplicate_row": "%s: %d rows repeat another row",
+    "orphan_trade": "%s: %d trades belong to no known account",
+    "user_without_trade": "%s: %d accounts never traded",
 }
 
 FINDINGS_SCHEMA = StructType(
@@ -263,9 +263,9 @@ def problem_rows(df: DataFrame) -> DataFrame:
     return out if rules.has_times else out.drop("holding_days")
 
 
-def warning_rows(df: DataFrame) -> DataFrame:
+def warning_rows(df: DataFrame, low=RANGE_LOW, high=RANGE_HIGH) -> DataFrame:
     """Rows with a numeric value out of range, once per failing column, with ``column_name``."""
-    rules = TableRules(df).range_rules()
+    rules = TableRules(df, low=low, high=high).range_rules()
     cols = df.columns
     if not rules:
         return df.where(F.lit(False)).withColumn("column_name", F.lit(None).cast("string"))
@@ -312,6 +312,16 @@ class AuditResult:
     warning_rows: dict[str, DataFrame]
 
 
+def write_rows(result: AuditResult, folder: str) -> None:
+    """Write the rows behind the findings below ``folder``, one table for each kind and source table."""
+    parts = {"orphan_trades": result.orphan_trades, "users_without_trades": result.users_without_trades}
+    parts |= {f"problem_rows/{name}": df for name, df in result.problem_rows.items()}
+    parts |= {f"warning_rows/{name}": df for name, df in result.warning_rows.items()}
+    for name, df in parts.items():
+        if df is not None:
+            df.write.parquet(f"{folder}/{name}")
+
+
 def quality_audit(tables: dict[str, DataFrame]) -> AuditResult:
     """Audit every table: trades against users both ways (when both exist) plus all row rules."""
     findings = quality_summary(tables) if tables else None

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.numbers import RANGE_HIGH, RANGE_LOW
 from ledgerlens.functions.text import has_edge_space, has_special_character, is_long_text
 from ledgerlens.operators.dedupe import extra_copies
 from ledgerlens.plans.audit import MAX_HOLDING_DAYS, TableRules, warning_rows
@@ -37,9 +38,9 @@ def long_strings(df: DataFrame) -> DataFrame:
     return _per_text_column(df, is_long_text)
 
 
-def numeric_range(df: DataFrame) -> DataFrame:
-    """Numeric values (identifiers excepted) below 0 or above 99,999,999; a warning."""
-    return warning_rows(df)
+def numeric_range(df: DataFrame, low=RANGE_LOW, high=RANGE_HIGH) -> DataFrame:
+    """Numeric values (identifiers excepted) below ``low`` or above ``high``; a warning."""
+    return warning_rows(df, low, high)
 
 
 def volume_contract(df: DataFrame) -> DataFrame:

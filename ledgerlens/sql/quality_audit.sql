@@ -1,6 +1,6 @@
 -- The audit's findings: integrity counts both ways plus every rule count.
 SELECT table_name, rule, column_name, severity, n_rows,
-       printf(CASE rule WHEN 'edge_spaces' THEN 'Column %s contains %d rows with leading/trailing spaces' WHEN 'special_characters' THEN 'Column %s contains %d rows with special characters' WHEN 'long_string' THEN 'Column %s contains %d rows with excessively long strings' WHEN 'out_of_range' THEN 'Column %s contains %d rows outside the accepted range' WHEN 'missing_value' THEN 'Column %s contains %d missing values' WHEN 'nonpositive_volume' THEN 'Table %s contains %d rows with volume <= 0 but contractsize > 0' WHEN 'open_after_close' THEN 'Table %s contains %d rows where open_time is later than close_time' WHEN 'long_holding' THEN 'Table %s contains %d rows where the holding period exceeds one year' WHEN 'duplicate_row' THEN 'Table %s contains %d duplicate rows' WHEN 'orphan_trade' THEN 'Table %s contains %d rows whose login_hash + server_hash is absent from users' WHEN 'user_without_trade' THEN 'Table %s contains %d rows whose login_hash + server_hash has no trade' END, coalesce(column_name, table_name), n_rows) AS message
+       printf(CASE rule WHEN 'edge_spaces' THEN '%s: %d values start or end with a space' WHEN 'special_characters' THEN '%s: %d values have punctuation' WHEN 'long_string' THEN '%s: %d values are longer than 50 characters' WHEN 'out_of_range' THEN '%s: %d values are out of range' WHEN 'missing_value' THEN '%s: %d values are missing' WHEN 'nonpositive_volume' THEN '%s: %d trades have a contract size but no positive volume' WHEN 'open_after_close' THEN '%s: %d trades close before they open' WHEN 'long_holding' THEN '%s: %d trades were held for over 365 days' WHEN 'duplicate_row' THEN '%s: %d rows repeat another row' WHEN 'orphan_trade' THEN '%s: %d trades belong to no known account' WHEN 'user_without_trade' THEN '%s: %d accounts never traded' END, coalesce(column_name, table_name), n_rows) AS message
 FROM (
 SELECT 'trades' AS table_name, 'orphan_trade' AS rule, CAST(NULL AS VARCHAR) AS column_name, 'issue' AS severity, count(*) AS n_rows
 FROM trades t WHERE NOT EXISTS (SELECT 1 FROM users u WHERE u.login_hash IS NOT DISTINCT FROM t.login_hash AND u.server_hash IS NOT DISTINCT FROM t.server_hash)

@@ -9,10 +9,8 @@ The feed arrives as files of text rows. Three streaming jobs read it:
   which files each batch took. Corrections are upserts by trade id: the
   current trades are the latest accepted arrival per id
   (:func:`ledgerlens.plans.feed.stored_trades`). Nothing is dropped as late.
-* :func:`start_daily_volume` keeps each trade's latest arrival in the
-  stream's state and writes, per micro-batch, the change each new version
-  makes to its day's count and volume (retracting the version it replaces).
-  The current daily volume is the sum of those changes.
+* :func:`start_daily_volume` writes, per micro-batch, the latest arrival of each
+  trade in it. The current daily volume sums the latest version of every trade.
 * :func:`start_large_trade_alerts` is stateless: every arrival with a volume or
   contract size below 0 or above 99,999,999 becomes an alert row in a file
   sink, which writes each batch exactly once across restarts.
@@ -20,9 +18,6 @@ The feed arrives as files of text rows. Three streaming jobs read it:
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.functions.numbers import out_of_range, parse_decimal_text
 from ledgerlens.functions.text import clean_symbol
 from ledgerlens.plans.feed import _arrivals, parse_feed
+from ledgerlens.sources.shared import read_store
 
 DAY = "dt_report"
 
@@ -78,47 +74,18 @@ def start_feed_ingest(
     return _start(read_feed_stream(spark, source, schema, files_per_batch), handle, checkpoint, available_now)
 
 
-# What the stream remembers per trade id: its latest accepted arrival and that version's contribution.
-VERSION_STATE = (
-    "received_us long, file_name string, line_no int, counted boolean, day date, "
-    "login_hash string, server_hash string, symbol string, volume double, is_nan boolean"
-)
-# Change of one (day, account, comma-free symbol) group caused by one trade version.
-VOLUME_DELTA = (
-    "dt_report date, login_hash string, server_hash string, symbol string, "
-    "d_trades long, d_volume double, d_nan long"
+# A trade's latest arrival in one micro-batch, and what it adds to its day.
+VERSION_COLUMNS = (
+    "trade_id long, received_at timestamp_ntz, file_name string, line_no int, counted boolean, dt_report date, "
+    "login_hash string, server_hash string, symbol string, volume double"
 )
 
 
-_STATE_COLUMNS = [f.strip().split(" ")[0] for f in VERSION_STATE.split(",")]
-_DELTA_COLUMNS = [f.strip().split(" ")[0] for f in VOLUME_DELTA.split(",")]
-
-
-def _delta(version: tuple, sign: int) -> tuple:
-    _, _, _, _, day, login, server, symbol, volume, is_nan = version
-    return (day, login, server, symbol, sign, sign * volume, sign * int(is_nan))
-
-
-def _apply_versions(key, batches, state):
-    """Keep the latest arrival of one trade; emit the retraction of the version it replaces and its own delta."""
-    import pandas as pd
-
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest_row = rows.sort_values(["received_us", "file_name", "line_no"], kind="stable").iloc[-1]
-    newest = tuple(None if pd.isna(newest_row[c]) else newest_row[c] for c in _STATE_COLUMNS)
-    newest = newest[:3] + (bool(newest[3]),) + newest[4:9] + (bool(newest[9]),)
-    deltas = []
-    if state.exists:
-        old = tuple(state.get)
-        if (old[0], old[1], old[2]) >= (newest[0], newest[1], newest[2]):
-            return
-        if old[3]:
-            deltas.append(_delta(old, -1))
-    if newest[3]:
-        deltas.append(_delta(newest, 1))
-    state.update(newest)
-    if deltas:
-        yield pd.DataFrame(deltas, columns=_DELTA_COLUMNS)
+def _latest(rows: DataFrame) -> DataFrame:
+    """One row per trade id: its latest arrival."""
+    names = [name for name in rows.columns if name != "trade_id"]
+    arrival = F.struct("received_at", "file_name", "line_no")
+    return rows.groupBy("trade_id").agg(F.max_by(F.struct(*names), arrival).alias("v")).select("trade_id", "v.*")
 
 
 def versions(feed: DataFrame) -> DataFrame:
@@ -132,19 +99,17 @@ def versions(feed: DataFrame) -> DataFrame:
     counted = (
         volume.isNotNull() & (volume != 0) & F.col("contractsize").isNotNull() & F.col("close_time").isNotNull()
     )
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return good.select(
         "trade_id",
-        F.timestamp_diff("MICROSECOND", epoch, F.col("received_at")).alias("received_us"),
+        "received_at",
         "file_name",
         "line_no",
         counted.alias("counted"),
-        F.when(counted, F.to_date("close_time")).alias("day"),
+        F.to_date("close_time").alias(DAY),
         "login_hash",
         "server_hash",
         clean_symbol(F.col("symbol")).alias("symbol"),
-        F.when(counted & ~F.isnan(volume), volume).otherwise(F.lit(0.0)).alias("volume"),
-        (counted & F.isnan(volume)).alias("is_nan"),
+        "volume",
     )
 
 
@@ -152,50 +117,30 @@ def start_daily_volume(
     spark: SparkSession,
     source: str,
     schema,
-    deltas: str,
+    store: str,
     checkpoint: str,
     files_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep daily valid volume per account and comma-free symbol current as feed files arrive.
 
-    Good rows are grouped by trade id into a stateful operator that remembers
-    each trade's latest arrival. A newer arrival (a correction or a late
-    resend) emits the negative of the version it replaces and its own positive
-    contribution, so each micro-batch touches only its own trades, however
-    large the history. Volumes are carried without NaN plus a NaN count, so a
-    correction can also clear a NaN. Deltas are written per batch id, and a
-    replayed batch overwrites its own partition. The state holds one row per
-    trade id seen.
+    Each micro-batch writes the latest arrival of every trade it holds, so its cost does not
+    grow with the history. :func:`current_daily_volume` sums the latest version of each trade;
+    nothing is ever subtracted, so small volumes survive the correction of huge ones. A replayed
+    batch overwrites its own partition.
     """
-    # Ship the state function with its helpers by value, so executors need not have this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    changes = (
-        versions(read_feed_stream(spark, source, schema, files_per_batch))
-        .groupBy("trade_id")
-        .applyInPandasWithState(_apply_versions, VOLUME_DELTA, VERSION_STATE, "append", "NoTimeout")
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, deltas, batch_id, [])
+        _write_batch(_latest(versions(batch)), store, batch_id, [])
 
-    writer = changes.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(read_feed_stream(spark, source, schema, files_per_batch), handle, checkpoint, available_now)
 
 
-def current_daily_volume(spark: SparkSession, deltas: str) -> DataFrame:
-    """Daily trade count and valid volume per account and comma-free symbol, from the stream's deltas."""
-    totals = spark.read.parquet(deltas).groupBy(DAY, "login_hash", "server_hash", "symbol").agg(
-        F.sum("d_trades").alias("trade_count"),
-        F.sum("d_volume").alias("volume"),
-        F.sum("d_nan").alias("nans"),
-    )
-    return totals.where(F.col("trade_count") > 0).select(
-        DAY, "login_hash", "server_hash", "symbol",
-        F.col("trade_count").cast("bigint").alias("trade_count"),
-        F.when(F.col("nans") > 0, F.lit(float("nan"))).otherwise(F.col("volume")).alias("daily_volume"),
-    )
+def current_daily_volume(spark: SparkSession, store: str) -> DataFrame:
+    """Daily trade count and valid volume per account and comma-free symbol, from the stored versions."""
+    current = _latest(read_store(spark, store, VERSION_COLUMNS)).where("counted")
+    return current.groupBy(DAY, "login_hash", "server_hash", "symbol").agg(
+        F.count("*").alias("trade_count"), F.sum("volume").alias("daily_volume"))
 
 
 def large_trade_alerts(feed: DataFrame) -> DataFrame:

@@ -142,3 +142,37 @@ def test_late_rows(spark):
     rows = spark.createDataFrame(BATCH_1 + BATCH_2, FEED_SCHEMA)
     got = [(r.file_name, r.line_no, r.delay_hours) for r in feed.late_rows(rows).collect()]
     assert got == [("f2", 3, 12 * 24 + 2.0)]
+
+
+def test_small_volume_survives_a_huge_correction(spark, tmp_path):
+    source, store = str(tmp_path / "feed"), str(tmp_path / "versions")
+    huge = row("f1", 3, "2", volume="1" + "0" * 17)
+    _write_files(spark, source, [[row("f1", 2, "1", volume="0.25"), huge]])
+    _write_files(spark, source, [[row("f2", 2, "2", volume="1.0", received="2020-06-01 12:00:00")]])
+    feed_stream.start_daily_volume(spark, source, _schema(spark), store, str(tmp_path / "ckpt")).awaitTermination()
+    assert [r.daily_volume for r in feed_stream.current_daily_volume(spark, store).collect()] == [1.25]
+
+
+def test_text_with_a_trailing_newline_is_bad(spark):
+    rows = [row("f1", 2, "1\n"), row("f1", 3, "2", volume="3\n"), row("f1", 4, "3", close="2020-06-01 10:00:00\n")]
+    got = [r.reason for r in feed.quarantine(spark.createDataFrame(rows, FEED_SCHEMA)).orderBy("line_no").collect()]
+    assert got == ["bad_trade_id", "bad_volume", "bad_close_time"]
+
+
+def test_empty_feed(spark, tmp_path):
+    empty, store = spark.createDataFrame([], FEED_SCHEMA), str(tmp_path / "store")
+    for _ in range(2):
+        feed.append_to_store(spark, empty, store)
+        assert feed.stored_trades(spark, store).count() == feed.stored_quarantine(spark, store).count() == 0
+    source = str(tmp_path / "feed")
+    empty.write.parquet(source)
+    for start, read in (
+        (feed_stream.start_feed_ingest, feed.stored_trades), (feed_stream.start_daily_volume, feed_stream.current_daily_volume)):
+        out = str(tmp_path / start.__name__)
+        start(spark, source, _schema(spark), out, out + "-checkpoint").awaitTermination()
+        assert read(spark, out).count() == 0
+
+
+def test_strict_times_on_valid_text(spark):
+    rows = spark.createDataFrame([row("f1", 2, "1"), row("f1", 3, "2", close=None)], FEED_SCHEMA)
+    assert feed.strict_close_times(rows).count() == 2
