@@ -186,18 +186,23 @@ def subset_boundary(sizes: dict[int, int], percent: int) -> int:
     return min(range(SUBSET_SIZES + 1), key=cost)
 
 
+def _may_be_similar(size_a, sketch_a, size_b, sketch_b, percent: int) -> Column:
+    """False if the sketches prove two sets too different."""
+    # Sets differ in at least as many shingles as their parities differ in bits.
+    differ = F.aggregate(
+        F.zip_with(sketch_a, sketch_b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    total = F.col(size_a) + F.col(size_b)
+    return (total - differ) * 100 >= percent * (total + differ)
+
+
 def _similar(texts: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids whose sets are similar enough, compared in full."""
     spark = texts.sparkSession
     left = sets.select(F.col("set_id").alias("a"), F.col("size").alias("size_a"), F.col("sketch").alias("sketch_a"))
     right = sets.select(F.col("set_id").alias("b"), F.col("size").alias("size_b"), F.col("sketch").alias("sketch_b"))
-    # Sets differ in at least as many shingles as their parities differ in bits.
-    differ = F.aggregate(
-        F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-    total = F.col("size_a") + F.col("size_b")
     pairs = stored(
-        pairs.join(left, "a").join(right, "b")
-        .where((total - differ) * 100 >= percent * (total + differ)).select("a", "b", total.alias("total")), "pairs")
+        pairs.join(left, "a").join(right, "b").where(_may_be_similar("size_a", "sketch_a", "size_b", "sketch_b", percent))
+        .select("a", "b", (F.col("size_a") + F.col("size_b")).alias("total")), "pairs")
     if pairs.isEmpty():
         return pairs.select("a", "b")
     owners = (
@@ -286,8 +291,9 @@ def near_duplicate_groups(
             groups.withColumnRenamed("node", "set_id"), "set_id", "left"
         ).withColumn("component", F.coalesce("component", "set_id"))
         mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        left = stored(placed.join(mixed.select("key"), "key", "left_semi"), "mixed")
-        right = left.select("key", *(F.col(x).alias(f"other_{x}") for x in ("set_id", "size", "place", "component")))
+        left = stored(
+            placed.join(mixed.select("key"), "key", "left_semi").join(sets.select("set_id", "sketch"), "set_id"), "mixed")
+        right = left.select("key", *(F.col(x).alias(f"other_{x}") for x in ("set_id", "size", "place", "component", "sketch")))
         most = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
         among = F.col("before") == F.col("other_set_id") if neighbours else F.col("set_id") > F.col("other_set_id")
         rest = _ordered(
@@ -295,7 +301,8 @@ def near_duplicate_groups(
             .where(
                 (F.col("component") != F.col("other_component"))
                 & (F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent)
-                & (most * (100 + percent) >= (F.col("size") + F.col("other_size")) * percent))
+                & (most * (100 + percent) >= (F.col("size") + F.col("other_size")) * percent)
+                & _may_be_similar("size", "sketch", "other_size", "other_sketch", percent))
             .select(F.col("set_id").alias("a"), F.col("other_set_id").alias("b"))).join(tried, ["a", "b"], "left_anti")
         more = stored(_similar(texts, sets, rest, width, percent), "links")
         tried = tried.union(rest)
