@@ -128,11 +128,11 @@ def revealing_terms(docs: DataFrame, spans: DataFrame) -> DataFrame:
         .select("text_id", "value", "word.*").distinct(), "beside")
     together = beside.groupBy("value", "term").agg(F.count_distinct("text_id").alias("both")).where(F.col("both") >= SUPPORT)
     holding = beside.groupBy("value").agg(F.count_distinct("text_id").alias("with_value"))
-    text = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).distinct().select(F.lower("text").alias("text"))
     everywhere = (
-        docs.select(F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]{4,}+"), F.lit(0)))).alias("term"))
+        texts.select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{N}]{4,}+"), F.lit(0)))).alias("term"))
         .groupBy("term").agg(F.count("*").alias("with_term")))
-    total = float(max(docs.count(), 1))
+    total = float(max(texts.count(), 1))
     told = F.ln(F.col("both") * total / (F.col("with_term") * F.col("with_value")))
     known = F.ln(total / F.col("with_value"))
     revealing = (

@@ -102,6 +102,15 @@ def test_words_that_reveal_a_person_are_masked(spark):
     assert all("Quillfeather" not in t and "quill@" not in t and "about letter" in t for t in texts)
 
 
+def test_copies_of_a_text_do_not_hide_a_revealing_word(spark):
+    """The person, the address and all sentences are made up."""
+    rows = [(i, f"note {i}: the falconer Quillfeather writes from quill@example.com about letter {i * 7}") for i in range(3)]
+    rows += [(10 + i, f"note {i}: the reader writes about letter {i * 3} and the weather") for i in range(2000)]
+    rows += [(5000 + i, rows[0][1]) for i in range(1000)]
+    masked = sanitise.mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert not masked.where("text like '%Quillfeather%'").count()
+
+
 def test_shards_hold_equal_rows(spark):
     docs = odd_documents(spark)
     found = sharding.hilbert_shards(docs, ["lang", "source", "n_chars"], 4).collect()
