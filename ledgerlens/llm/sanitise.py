@@ -1,7 +1,7 @@
 """Personal data in documents, and the words beside it that give it away.
 
 Fixed patterns find e-mail addresses, IP addresses, payment cards and phone numbers.
-Masking those is not enough where a rare word next to one of them points to the same person
+Masking those is not enough where a rare word in the same text points to the same person
 in document after document. The corpus tells how much a word reveals: the information that it
 carries about a value (their pointwise mutual information), as a share of all there is to know
 (the information content of the value). Words beyond the threshold are spans of kind `term`.
@@ -26,36 +26,30 @@ PATTERNS = {
     "card": (r"[0-9](?:[ -]?[0-9]){15,}+", None),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", "+"),
 }
-TERM_BEFORE = r"(?<=[^\p{L}\p{N}])[\p{L}\p{N}]{4,}+"
-TERM_AFTER = r"[\p{L}\p{N}]{4,}+(?=[^\p{L}\p{N}])"
+WORD = r"[\p{L}\p{N}]+"
 
-#: Characters on either side of a value in which words may reveal it.
-CONTEXT = 80
 #: A word is masked if it tells this share of what there is to know about a value ...
 DISCLOSURE = 0.9
-#: ... and stands beside it in as many different texts.
+#: ... and shares as many different texts with it.
 SUPPORT = 3
 
-SPAN = "struct<start:int,end:int,value:string,before:string,after:string>"
+SPAN = "struct<start:int,end:int,value:string>"
 
 
-def _matches(text: Column, pattern: str) -> tuple[Column, Column]:
+def _matches(text: Column, pattern: str | Column) -> tuple[Column, Column]:
     """All matches of a pattern and the text between them."""
     return F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
 
 
 def _spans(found: Column, between: Column) -> Column:
-    """Position, value and surroundings of each match; positions count characters."""
+    """Position and value of each match; positions count characters."""
     steps = F.transform(found, lambda value, i: F.struct(
-        F.length(F.get(between, i)).alias("gap"), F.length(value).alias("size"), value.alias("value"),
-        F.right(F.get(between, i), F.lit(CONTEXT)).alias("before"),
-        F.left(F.get(between, i + 1), F.lit(CONTEXT)).alias("after")))
+        F.length(F.get(between, i)).alias("gap"), F.length(value).alias("size"), value.alias("value")))
 
     def add(state: Column, step: Column) -> Column:
         start = state["end"] + step["gap"]
         span = F.struct(
-            start.alias("start"), (start + step["size"]).alias("end"), step["value"].alias("value"),
-            step["before"].alias("before"), step["after"].alias("after"))
+            start.alias("start"), (start + step["size"]).alias("end"), step["value"].alias("value"))
         return F.struct((start + step["size"]).alias("end"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
     first = F.struct(F.lit(0).alias("end"), F.array().cast(f"array<{SPAN}>").alias("spans"))
@@ -101,45 +95,61 @@ def with_spans(docs: DataFrame) -> DataFrame:
     return rows.withColumns({kind: F.filter(kind, _keeps(kind)) for kind in PATTERNS})
 
 
+def _has_spans() -> Column:
+    return reduce(lambda a, b: a | b, (F.size(kind) > 0 for kind in PATTERNS))
+
+
 def _keeps(kind: str):
     return lambda span: _is_valid(kind, span["value"])
 
 
-def _beside(span: Column) -> Column:
-    """The words on both sides of a span, with their positions."""
-    def words(text: Column, pattern: str, at: Column) -> Column:
-        return F.transform(_spans(*_matches(text, pattern)), lambda word: F.struct(
-            F.lower(word["value"]).alias("term"), (at + word["start"]).alias("start"), (at + word["end"]).alias("end")))
+def _terms(text: Column) -> Column:
+    """The different words of a text in lower case; a text without words has an empty one."""
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
+    return F.array_distinct(F.split(F.lower(F.array_join(words, " ")), " "))
+
 
-    return F.concat(
-        words(span["before"], TERM_BEFORE, span["start"] - F.length(span["before"])),
-        words(span["after"], TERM_AFTER, span["end"]))
+def _places(text: Column, terms: Column) -> Column:
+    """Where the words stand in a text that are among `terms` in lower case."""
+    words = F.filter(
+        F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))), lambda word: F.array_contains(terms, F.lower(word)))
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(words, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    found = _spans(*_matches(F.when(F.size(words) > 0, text), pattern))
+    return F.transform(found, lambda word: F.struct(word["start"].alias("start"), word["end"].alias("end")))
 
 
 def revealing_terms(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Rows (text_id, terms): where words that reveal a value beside them start and end in a text.
+    """Rows (text_id, terms): where words that reveal a value of a text start and end in it.
 
-    `spans` has text_id and the spans of each kind. Copies of a text count once.
+    `spans` has text_id, the spans of each kind and, where there are any, the text. A word
+    counts wherever it stands in a text. Copies of a text count once.
     """
-    values = F.concat(*(F.col(kind) for kind in PATTERNS))
-    beside = stored(
-        spans.select("text_id", F.explode(values).alias("span"))
-        .select("text_id", F.lower("span.value").alias("value"), F.explode(_beside(F.col("span"))).alias("word"))
-        .select("text_id", "value", "word.*").distinct(), "beside")
-    together = beside.groupBy("value", "term").agg(F.count_distinct("text_id").alias("both")).where(F.col("both") >= SUPPORT)
-    holding = beside.groupBy("value").agg(F.count_distinct("text_id").alias("with_value"))
-    texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).distinct().select(F.lower("text").alias("text"))
-    everywhere = (
-        texts.select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{N}]{4,}+"), F.lit(0)))).alias("term"))
-        .groupBy("term").agg(F.count("*").alias("with_term")))
-    total = float(max(texts.count(), 1))
+    values = F.array_distinct(F.transform(F.concat(*PATTERNS), lambda span: F.lower(span["value"])))
+    held = stored(spans.select("text_id", "text", values.alias("values")).where(F.size("values") > 0).distinct(), "held")
+    texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).distinct()
+    # Every text counts for the empty term, which gives their number.
+    everywhere = stored(
+        texts.select(F.explode(F.array_union(_terms(F.col("text")), F.array(F.lit("")))).alias("term"))
+        .groupBy("term").agg(F.count("*").alias("with_term")).where((F.col("with_term") >= SUPPORT) | (F.col("term") == "")), "terms")
+    counted = everywhere.where("term = ''").first()
+    total = float(counted["with_term"] if counted else 1)
+
+    holders = held.select("text_id", F.explode("values").alias("value"))
+    holding = holders.groupBy("value").agg(F.count("*").alias("with_value")).where(F.col("with_value") >= SUPPORT)
+    holders = stored(holders.join(holding, "value"), "holders")
+    shared = holders.groupBy("text_id").agg(F.collect_list("value").alias("shared"))
+    together = (
+        held.join(shared, "text_id").select("shared", F.explode(_terms(F.col("text"))).alias("term")).where("term <> ''")
+        .select("term", F.explode("shared").alias("value"))
+        .groupBy("value", "term").agg(F.count("*").alias("both")).where(F.col("both") >= SUPPORT))
     told = F.ln(F.col("both") * total / (F.col("with_term") * F.col("with_value")))
     known = F.ln(total / F.col("with_value"))
     revealing = (
         together.join(holding, "value").join(everywhere, "term")
-        .where((known > 0) & (told >= DISCLOSURE * known)).select("value", "term"))
-    return beside.join(revealing, ["value", "term"], "left_semi").groupBy("text_id").agg(
-        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("terms"))
+        .where((known > 0) & (told >= DISCLOSURE * known)).groupBy("value").agg(F.collect_list("term").alias("terms")))
+    told_by_text = holders.join(revealing, "value").groupBy("text_id").agg(
+        F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
+    return held.join(told_by_text, "text_id").select("text_id", _places(F.col("text"), F.col("terms")).alias("terms"))
 
 
 def _with_terms(rows: DataFrame, terms: DataFrame) -> DataFrame:
@@ -167,7 +177,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     none. Repeated rows are reported each; other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
-    spans = stored(with_spans(docs).select("row.doc_id", "text_id", *PATTERNS), "spans")
+    text = F.when(_has_spans(), F.col("text")).alias("text")
+    spans = stored(with_spans(docs).select("row.doc_id", "text_id", text, *PATTERNS), "spans")
     rows = _with_terms(spans, revealing_terms(docs, spans))
     return rows.select(
         "doc_id", *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in (*PATTERNS, "term")),
@@ -180,8 +191,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     Overlapping spans become one, named after the first. Texts without spans, NULL ones too, stay as they are.
     """
     rows = with_spans(docs)
-    spans = stored(rows.select("text_id", *PATTERNS).where(
-        reduce(lambda a, b: a | b, (F.size(kind) > 0 for kind in PATTERNS))), "spans")
+    spans = rows.select("text_id", "text", *PATTERNS).where(_has_spans())
     terms = stored(revealing_terms(docs, spans), "terms")
     rows = _with_terms(rows, terms)
     cuts = F.array_sort(F.concat(*(

@@ -111,6 +111,16 @@ def test_copies_of_a_text_do_not_hide_a_revealing_word(spark):
     assert not masked.where("text like '%Quillfeather%'").count()
 
 
+def test_revealing_words_are_masked_in_the_whole_text(spark):
+    """The person, the address and all sentences are made up."""
+    filler = "the reader writes about the weather and the long road home " * 5
+    rows = [(i, f"Mr Qiu of street {i} came. {filler} Ask qx@example.com, please. {filler} So said QIU again.") for i in range(4)]
+    rows += [(10 + i, f"mr reader of street {i} came. {filler} ask again, please; so said com example") for i in range(300)]
+    masked = sanitise.mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id < 10")
+    assert {r["text"] for r in masked.collect()} == {
+        f"Mr [TERM] of street {i} came. {filler} Ask [EMAIL], please. {filler} So said [TERM] again." for i in range(4)}
+
+
 def test_shards_hold_equal_rows(spark):
     docs = odd_documents(spark)
     found = sharding.hilbert_shards(docs, ["lang", "source", "n_chars"], 4).collect()
