@@ -2,8 +2,9 @@
 
 The language model is a modified Kneser-Ney model of the characters inside words.
 Spark counts every word of the corpus, cuts the distinct words into n-grams, and
-computes the model's probabilities with grouped sums. They reach the tasks as sorted
-arrays of n-gram hashes. One model covers all languages, so a text that quotes
+computes the model's probabilities with grouped sums. Those of common n-grams reach
+the tasks as sorted arrays of hashes. Rare n-grams, whose number grows with the corpus,
+stay in a table that is joined to the texts that hold them. One model covers all languages, so a text that quotes
 another language is no surprise to it. A document is rejected when its perplexity
 per word lies below or above the band of its language.
 """
@@ -23,7 +24,8 @@ from ledgerlens.llm.words import SPACE, Words, find_words, hash_spans, shingles,
 
 ORDER = 4
 START, END = "\x02", "\x03"
-HASH_BITS = 21
+#: An n-gram is common if it is at least one in so many, so there are no more common ones than that.
+COMMON = 1 << 22
 REPEAT_WIDTH = 8
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
@@ -44,15 +46,15 @@ STATISTICS = (
 
 
 class Model(NamedTuple):
-    """Sorted n-gram keys and the natural logarithm of their probabilities, and of unseen ones."""
+    """The natural logarithm of n-gram probabilities: of common ones by sorted key, of others as rows (key, log_p)."""
 
     keys: np.ndarray
     log_probabilities: np.ndarray
-    unseen: float
+    rare: DataFrame
 
 
 def ngram_probabilities(words: DataFrame, order: int = ORDER) -> DataFrame:
-    """Rows (gram, p) of an interpolated modified Kneser-Ney model.
+    """Rows (gram, n, p) of an interpolated modified Kneser-Ney model.
 
     `words` has word and n, how often the word occurs. Every n-gram that the
     words hold is listed, so scoring the counted corpus never has to back off.
@@ -77,9 +79,9 @@ def ngram_probabilities(words: DataFrame, order: int = ORDER) -> DataFrame:
         if model is None:
             counted = counted.withColumn("shorter_p", 1 / (F.col("followers") + 1))
         else:
-            counted = counted.join(model.toDF("shorter", "shorter_p"), "shorter")
+            counted = counted.join(model.select(F.col("gram").alias("shorter"), F.col("p").alias("shorter_p")), "shorter")
         model = counted.select(
-            "gram", ((F.col("n") - F.col("taken") + F.col("spare") * F.col("shorter_p")) / F.col("total")).alias("p"))
+            "gram", "n", ((F.col("n") - F.col("taken") + F.col("spare") * F.col("shorter_p")) / F.col("total")).alias("p"))
     return model
 
 
@@ -93,37 +95,31 @@ def _discount(level: DataFrame) -> Column:
     return F.when(F.col("n") == 1, amounts[0]).when(F.col("n") == 2, amounts[1]).otherwise(amounts[2])
 
 
-def _gram_keys(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - HASH_BITS)).astype(np.uint32)
-
-
 def _hash_grams(batches):
     for batch in batches:
         grams = [g.encode() for g in batch.column(0).to_pylist()]
         lengths = np.array([len(g) for g in grams], np.int64)
         ends = np.cumsum(lengths)
-        keys = _gram_keys(hash_spans(np.frombuffer(b"".join(grams), np.uint8), ends - lengths, ends))
-        yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), batch.column(1)], ["key", "p"])
-
+        keys = hash_spans(np.frombuffer(b"".join(grams), np.uint8), ends - lengths, ends)
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *batch.columns[1:]], ["key", "n", "log_p"])
 
-def fit_model(docs: DataFrame) -> Model:
-    """Count all words of `docs` (column text) and return the language model.
 
-    It holds at most 2^21 n-grams of 8 bytes whatever the corpus; n-grams whose hashes
-    agree share the larger probability.
-    """
+def fit_model(docs: DataFrame, common: int = COMMON) -> Model:
+    """Count all words of `docs` (column text) and return the language model with every n-gram in them."""
     words = stored(
         docs.select(F.explode(F.split("text", "[ \t-\r]+")).alias("word")).where("word <> ''")
         .groupBy("word").agg(F.count("*").alias("n")), "words")
-    rows = (
-        ngram_probabilities(words).mapInArrow(_hash_grams, "key long, p double")
-        .groupBy("key").agg(F.max("p").cast("float").alias("p")).toPandas().sort_values("key"))
-    logs = np.log(rows["p"].to_numpy(np.float32))
-    return Model(rows["key"].to_numpy(np.uint32), logs, float(logs.min()) if len(logs) else -20.0)
+    grams = stored(
+        ngram_probabilities(words).select("gram", "n", F.ln("p").alias("log_p"))
+        .mapInArrow(_hash_grams, "key long, n long, log_p double"), "model")
+    least = (grams.agg(F.sum("n")).first()[0] or 0) / common
+    rows = grams.where(F.col("n") >= least).select("key", "log_p").toPandas().sort_values("key")
+    return Model(rows["key"].to_numpy(np.int64), rows["log_p"].to_numpy(np.float64), grams.where(F.col("n") < least).select("key", "log_p"))
 
 
-def _word_losses(words: Words, first: np.ndarray, model: Model) -> np.ndarray:
-    """The negative log probability of each of the words at positions `first`."""
+def _word_losses(
+        words: Words, first: np.ndarray, keys: np.ndarray, log_probabilities: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What the common n-grams lose in each word at positions `first`, and its other n-grams: how many, and their keys."""
     lengths = words.ends[first] - words.starts[first]
     sizes = lengths + ORDER
     heads = np.concatenate(([0], np.cumsum(sizes)))
@@ -136,13 +132,19 @@ def _word_losses(words: Words, first: np.ndarray, model: Model) -> np.ndarray:
     word = np.searchsorted(heads, characters, "right") - 1
     whole = np.flatnonzero(word[: len(word) - ORDER + 1] == word[ORDER - 1 :])
     after = np.append(characters, len(data))
-    keys = _gram_keys(hash_spans(data, characters[whole], after[whole + ORDER]))
-    at = np.minimum(np.searchsorted(model.keys, keys), max(len(model.keys) - 1, 0))
-    if len(model.keys):
-        logs = np.where(model.keys[at] == keys, model.log_probabilities[at], model.unseen)
-    else:
-        logs = np.full(len(keys), model.unseen)
-    return np.bincount(word[whole], -logs, len(first))
+    grams = hash_spans(data, characters[whole], after[whole + ORDER]).view(np.int64)
+    word = word[whole]
+    if not len(keys):
+        return np.zeros(len(first)), np.bincount(word, minlength=len(first)), grams
+    at = np.minimum(np.searchsorted(keys, grams), len(keys) - 1)
+    known = keys[at] == grams
+    losses = np.bincount(word, np.where(known, -log_probabilities[at], 0.0), len(first))
+    return losses, np.bincount(word[~known], minlength=len(first)), grams[~known]
+
+
+def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of runs that start at `starts`, one run after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
 
 
 def _repeated_words(hashes: np.ndarray) -> int:
@@ -164,15 +166,24 @@ def _repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def text_statistics(texts: pa.Array, model: Model) -> pa.StructArray:
-    """The columns named in STATISTICS for each text; a NULL text has no words."""
-    parts = []
+def text_statistics(texts: pa.Array, keys: np.ndarray, log_probabilities: np.ndarray) -> pa.StructArray:
+    """The columns named in STATISTICS for each text, and the keys of n-grams that log_loss leaves out.
+
+    A NULL text has no words.
+    """
+    parts, rare = [], []
     for _, part in text_slices(texts):
         words = find_words(part)
         counts = np.diff(words.bounds)
         row = np.repeat(np.arange(len(part)), counts)
         _, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
-        losses = _word_losses(words, first, model)[inverse] if len(first) else np.zeros(0)
+        if len(first):
+            losses, others, grams = _word_losses(words, first, keys, log_probabilities)
+            losses, sizes = losses[inverse], others[inverse]
+            grams = grams[_runs((np.cumsum(others) - others)[inverse], sizes)]
+        else:
+            losses, sizes, grams = np.zeros(0), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        rare.append((np.bincount(row, sizes, len(part)).astype(np.int64), grams))
         raw = [t or b"" for t in part.cast(pa.large_binary()).to_pylist()]
         ends = np.cumsum([0] + [len(t) for t in raw])
         inside = np.concatenate(([0], np.cumsum(~SPACE[words.data] & ((words.data & 0xC0) != 0x80))))
@@ -185,18 +196,33 @@ def text_statistics(texts: pa.Array, model: Model) -> pa.StructArray:
     kinds = [pa.int64()] * 5 + [pa.float64()]
     columns = [
         pa.array(np.concatenate([np.asarray(p[k]) for p in parts]) if parts else [], kind) for k, kind in enumerate(kinds)]
-    return pa.StructArray.from_arrays(columns, names)
+    ends = np.cumsum(np.concatenate([[0], *(sizes for sizes, _ in rare)])).astype(np.int32)
+    others = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *(grams for _, grams in rare)])))
+    return pa.StructArray.from_arrays([*columns, others], [*names, "rare"])
 
 
-def with_statistics(docs: DataFrame, model: Model) -> DataFrame:
-    """`docs` with a struct column `statistics` that describes column text."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def scored_texts(docs: DataFrame, model: Model) -> DataFrame:
+    """`docs` with text_id and a struct column `statistics` in place of column text."""
+    shared = docs.sparkSession.sparkContext.broadcast((model.keys, model.log_probabilities))
 
-    @partial(F.arrow_udf, returnType=STATISTICS)
+    @partial(F.arrow_udf, returnType=f"{STATISTICS}, rare array<long>")
     def statistics(text: pa.Array) -> pa.Array:
-        return text_statistics(text, shared.value)
+        return text_statistics(text, *shared.value)
 
-    return docs.withColumn("statistics", statistics.asNondeterministic()("text"))
+    scored = stored(
+        docs.withColumns({"text_id": _text_id(), "statistics": statistics.asNondeterministic()("text")}).drop("text"), "scored")
+    rare = (
+        scored.select("text_id", "statistics.rare").where(F.size("rare") > 0).distinct()
+        .select("text_id", F.explode("rare").alias("key")).join(model.rare, "key")
+        .groupBy("text_id").agg(F.sum("log_p").alias("rare_log_p")))
+    loss = F.col("statistics.log_loss") - F.coalesce("rare_log_p", F.lit(0.0))
+    return scored.join(rare, "text_id", "left").withColumn(
+        "statistics", F.col("statistics").dropFields("rare").withField("log_loss", loss)).drop("rare_log_p")
+
+
+def _text_id() -> Column:
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return F.xxhash64(text, F.length(text))
 
 
 def perplexity_bands(scored: DataFrame) -> DataFrame:
@@ -238,13 +264,16 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     their language. A NULL or empty text has no words and fails; a NULL language is a
     language of its own; repeated rows are judged one by one; other columns are ignored.
     """
-    scored = stored(with_statistics(docs.select("doc_id", "lang", "text"), fit_model(docs)).drop("text"), "judged")
+    scored = stored(scored_texts(docs.select("doc_id", "lang", "text"), fit_model(docs)), "judged")
     bands = perplexity_bands(scored.select("lang", "statistics.*"))
     return with_verdict(scored, bands).select("doc_id", "statistics.*", "base_failed", "kept")
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The rows of `docs` that judge_documents keeps, with all their columns."""
-    model = fit_model(docs)
-    scored = stored(with_statistics(docs.select("lang", "text"), model).select("lang", "statistics.*"), "judged")
-    return with_verdict(with_statistics(docs, model), perplexity_bands(scored)).where("kept").select(docs.columns)
+    scored = stored(scored_texts(docs.select("lang", "text"), fit_model(docs)), "judged")
+    judged = with_verdict(scored, perplexity_bands(scored.select("lang", "statistics.*")))
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit(""))
+    rejected = judged.where(~F.col("kept")).select("text_id", lang.alias("text_lang")).distinct()
+    return docs.withColumns({"text_id": _text_id(), "text_lang": lang}).join(
+        rejected, ["text_id", "text_lang"], "left_anti").select(docs.columns)

@@ -41,6 +41,26 @@ def test_quality_rules(spark):
     assert not any(r["kept"] and r["base_failed"] for r in found)
 
 
+@pytest.mark.parametrize("common", [perplexity.COMMON, 1000])
+def test_every_ngram_keeps_its_own_probability(spark, common):
+    pick = np.random.default_rng(3)
+    words = ["".join(map(chr, pick.integers(0x4E00, 0x5E00, 6))) for _ in range(30_000)]
+    texts = [" ".join(words[i : i + 100] + ["common"] * 50) for i in range(0, len(words), 100)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0]])), "doc_id long, text string")
+    counts = Counter(w for text in [*texts, texts[0]] for w in text.split())
+    model = {r["gram"]: r["p"] for r in perplexity.ngram_probabilities(
+        spark.createDataFrame(list(counts.items()), "word string, n long")).collect()}
+
+    def loss(text):
+        padded = [f"\x02\x02\x02{w}\x03" for w in text.split()]
+        return -sum(np.log(model[w[i : i + 4]]) for w in padded for i in range(len(w) - 3))
+
+    found = perplexity.scored_texts(docs, perplexity.fit_model(docs, common)).collect()
+    assert len(found) == len(texts) + 1
+    for r in found:
+        assert r["statistics"]["log_loss"] == pytest.approx(loss([*texts, texts[0]][r["doc_id"]]), rel=1e-9)
+
+
 def test_packing_loses_nothing(spark):
     docs, folder = odd_documents(spark), os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
