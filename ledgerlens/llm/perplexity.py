@@ -36,7 +36,7 @@ MAX_REPEATED_PERCENT = 30
 #: Distance from a language's median loss per word to either end of its band, in
 #: interquartile ranges. Texts of few words vary more: the band is twice as wide at
 #: a third of BAND_WORDS.
-BAND_REACH = 4.0
+BAND_REACH = 2.5
 BAND_WORDS = 100
 #: A language with fewer different documents takes the band of all languages.
 BAND_ROWS = 50
@@ -113,8 +113,19 @@ def fit_model(docs: DataFrame, common: int = COMMON) -> Model:
         ngram_probabilities(words).select("gram", "n", F.ln("p").alias("log_p"))
         .mapInArrow(_hash_grams, "key long, n long, log_p double"), "model")
     least = (grams.agg(F.sum("n")).first()[0] or 0) / common
-    rows = grams.where(F.col("n") >= least).select("key", "log_p").toPandas().sort_values("key")
-    return Model(rows["key"].to_numpy(np.int64), rows["log_p"].to_numpy(np.float64), grams.where(F.col("n") < least).select("key", "log_p"))
+    rows = grams.where(F.col("n") >= least).select("key", "log_p").toPandas()
+    keys = rows["key"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    return Model(keys[order], rows["log_p"].to_numpy(np.float64)[order], grams.where(F.col("n") < least).select("key", "log_p"))
+
+
+def _find(keys: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Where each gram stands in the sorted keys or would follow; hashes are even, so their first bits tell nearly."""
+    shift = np.uint64(64 - len(keys).bit_length())
+    at = np.searchsorted(keys, np.arange(1 << len(keys).bit_length(), dtype=np.uint64) << shift)[grams >> shift]
+    while (below := keys[np.minimum(at, len(keys) - 1)] < grams).any() and (at < len(keys))[below].any():
+        at += below
+    return np.minimum(at, len(keys) - 1)
 
 
 def _word_losses(
@@ -132,14 +143,14 @@ def _word_losses(
     word = np.searchsorted(heads, characters, "right") - 1
     whole = np.flatnonzero(word[: len(word) - ORDER + 1] == word[ORDER - 1 :])
     after = np.append(characters, len(data))
-    grams = hash_spans(data, characters[whole], after[whole + ORDER]).view(np.int64)
+    grams = hash_spans(data, characters[whole], after[whole + ORDER])
     word = word[whole]
     if not len(keys):
-        return np.zeros(len(first)), np.bincount(word, minlength=len(first)), grams
-    at = np.minimum(np.searchsorted(keys, grams), len(keys) - 1)
+        return np.zeros(len(first)), np.bincount(word, minlength=len(first)), grams.view(np.int64)
+    at = _find(keys, grams)
     known = keys[at] == grams
     losses = np.bincount(word, np.where(known, -log_probabilities[at], 0.0), len(first))
-    return losses, np.bincount(word[~known], minlength=len(first)), grams[~known]
+    return losses, np.bincount(word[~known], minlength=len(first)), grams[~known].view(np.int64)
 
 
 def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -228,15 +239,15 @@ def _text_id() -> Column:
 def perplexity_bands(scored: DataFrame) -> DataFrame:
     """Rows (lang, middle, spread) of the loss per word, and one with a NULL language for all others.
 
+    The spread lies between the quartiles, which noise in less than a quarter of the texts does not reach.
     Copies of a text count once, so a text that many rows repeat does not set the band.
     """
     losses = scored.where(F.col("n_words") >= MIN_WORDS).select(
         F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"), "n_words", "log_loss").distinct()
-    tenths = F.percentile_approx(F.col("log_loss") / F.col("n_words"), [0.1, 0.5, 0.9], 10_000)
-    # 0.53 of the range between the outer tenths is the interquartile range of a bell curve.
-    bands = losses.cube("lang").agg(F.count("*").alias("n"), tenths.alias("tenths"))
+    quartiles = F.percentile_approx(F.col("log_loss") / F.col("n_words"), [0.25, 0.5, 0.75], 10_000)
+    bands = losses.cube("lang").agg(F.count("*").alias("n"), quartiles.alias("quartiles"))
     return bands.where(F.col("lang").isNull() | (F.col("n") >= BAND_ROWS)).select(
-        "lang", F.col("tenths")[1].alias("middle"), (0.53 * (F.col("tenths")[2] - F.col("tenths")[0])).alias("spread"))
+        "lang", F.col("quartiles")[1].alias("middle"), (F.col("quartiles")[2] - F.col("quartiles")[0]).alias("spread"))
 
 
 def with_verdict(docs: DataFrame, bands: DataFrame) -> DataFrame:

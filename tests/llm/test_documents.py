@@ -61,6 +61,20 @@ def test_every_ngram_keeps_its_own_probability(spark, common):
         assert r["statistics"]["log_loss"] == pytest.approx(loss([*texts, texts[0]][r["doc_id"]]), rel=1e-9)
 
 
+def test_a_noisy_source_does_not_widen_the_band(spark):
+    """All texts are made up; every sixth one is noise on purpose."""
+    pick = np.random.default_rng(5)
+    words = ["".join(pick.choice(list("aeiounrst"), pick.integers(2, 9))) for _ in range(2000)]
+    rows = []
+    for i in range(600):
+        n = int(pick.integers(80, 200))
+        noise = ["".join(map(chr, pick.integers(33, 127, 6))) for _ in range(n)]
+        rows.append((i, "en", " ".join(noise if i % 6 == 0 else pick.choice(words, n))))
+    found = perplexity.judge_documents(spark.createDataFrame(rows, "doc_id long, lang string, text string")).collect()
+    assert not any(r["kept"] for r in found if r["doc_id"] % 6 == 0)
+    assert sum(r["kept"] for r in found) >= 495
+
+
 def test_packing_loses_nothing(spark):
     docs, folder = odd_documents(spark), os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
