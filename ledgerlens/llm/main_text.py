@@ -25,16 +25,21 @@ BLOCKS = CONTAINERS | frozenset(
     "address aside dd details dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li nav ol "
     "p pre summary table tbody tfoot th thead tr ul".split())
 HIDDEN = frozenset(
-    "aside audio button canvas datalist dialog embed footer form head iframe input label map menu nav noscript object "
-    "option select svg template textarea title video".split())
+    "audio button canvas datalist dialog embed head iframe input label map noscript object option select svg template "
+    "textarea title video".split())
 
-#: Words in a class, id or role that mark what surrounds an article.
+#: Elements, and words in a class, id or role, that mark what surrounds an article.
+AROUND_TAGS = frozenset("aside footer form menu nav".split())
 AROUND = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus footer gdpr login masthead menu "
     "modal nav navbar navigation newsletter notice notices notification overlay pager pagination popup promo promotion "
     "recommended related replies reply respond search share sharing sidebar signup skip social sponsor sponsored "
     "subscribe toolbar widget widgets".split())
+#: Those that can hold more text than a short article beside them.
+LONG = frozenset(
+    "comment comments consent contentinfo cookie cookies copyright disclaimer discussion disqus footer gdpr replies reply "
+    "respond".split())
 #: Words in a class or id that mark the article itself.
 INSIDE = frozenset("article body content entry main post story text".split())
 
@@ -57,38 +62,83 @@ class Block(NamedTuple):
     linked: int
 
 
-def _open(tag: str, attributes: str, inside_article: bool) -> tuple[str, bool]:
-    """The generalised name of an element and whether it is outside any article text."""
+class Around(NamedTuple):
+    """An element that looks like a menu, advert or the like: the one around it, and whether it may be long."""
+
+    parent: int
+    long: bool
+
+
+def _open(tag: str, attributes: str, inside_article: bool) -> tuple[str, bool, frozenset | None]:
+    """The generalised name of an element, whether it is invisible, and the words that put it around an article."""
     names = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(attributes)} if attributes else {}
     classes = " ".join(names.get("class", "").split())
     name = tag + "".join("." + c for c in re.sub(r"\d+", "", classes).split()[:3])
     if tag in ("html", "body", "main", "article"):
-        return name, False
-    if tag in HIDDEN or tag == "header" and not inside_article or attributes and _INVISIBLE.search(attributes):
-        return name, True
+        return name, False, None
+    if tag in HIDDEN or attributes and _INVISIBLE.search(attributes):
+        return name, True, None
     for value in (*classes.split(), names.get("id", ""), names.get("role", "")):
         words = [w.lower() for w in _PARTS.findall(value)]
-        if AROUND.intersection(words) and words[0] not in ("has", "with", "no"):
-            return name, True
+        found = AROUND.intersection(words)
+        if found and words[0] not in ("has", "with", "no"):
+            return name, False, found
         if "header" in words and not inside_article:
-            return name, True
-    return name, False
+            return name, False, frozenset()
+    if tag in AROUND_TAGS or tag == "header" and not inside_article:
+        return name, False, frozenset((tag,))
+    return name, False, None
+
+
+def _shown(around: list[Around], articles: list[int], sizes: list[int]) -> list[bool]:
+    """Which elements belong to the page although they look like something around an article.
+
+    They hold its only articles or most of its text. `articles` and `sizes` count what stands in each
+    element but in no inner one; the first element is the page.
+    """
+    all_articles, all_sizes = articles[:], sizes[:]
+    inner: list[list[int]] = [[] for _ in around]
+    for k in range(len(around) - 1, 0, -1):
+        parent = around[k].parent
+        all_articles[parent] += all_articles[k]
+        all_sizes[parent] += all_sizes[k]
+        inner[parent].append(k)
+    shown: list[bool] = []
+    for long_too in (False, True):
+        shown = [True] + [False] * (len(around) - 1)
+        level, seen, text = [0], articles[0], sizes[0]
+        while level:
+            level = [
+                k for outer in level for k in inner[outer]
+                if all_articles[k] and not seen or 2 * all_sizes[k] > all_sizes[0] and (long_too or not around[k].long)]
+            for k in level:
+                shown[k] = True
+                seen += articles[k]
+                text += sizes[k]
+        if text:
+            break
+    return shown
 
 
 def read_blocks(html: str) -> list[Block]:
     """The visible blocks of a page in order, without menus, adverts and the like."""
-    blocks: list[Block] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, path of its container, whether it is left out
-    pieces: list[str] = []
-    linked, position = 0, 0
+    around, articles, sizes = [Around(0, False)], [0], [0]
+    found: list[tuple[str, list[tuple[int, str, bool]]]] = []
+    stack: list[tuple[str, str, int]] = []  # tag, path of its container, element of `around` that it is in (-1: invisible)
+    pieces: list[tuple[int, str, bool]] = []  # element of `around`, text, whether it is a link
+    position = 0
 
     def end_block() -> None:
-        nonlocal linked
-        text = " ".join("".join(pieces).split())
-        if text:
-            blocks.append(Block(stack[-1][1] if stack else "", text, linked))
-        pieces.clear()
-        linked = 0
+        if pieces:
+            found.append((stack[-1][1] if stack else "", pieces[:]))
+            pieces.clear()
+
+    def add(text: str) -> None:
+        k = stack[-1][2] if stack else 0
+        if k >= 0:
+            link = any(tag == "a" for tag, _, _ in reversed(stack[-4:]))
+            pieces.append((k, text, link))
+            sizes[k] += 0 if link else len(text.strip())
 
     def close(down_to: int) -> None:
         if any(tag in BLOCKS for tag, _, _ in stack[down_to:]):
@@ -96,10 +146,8 @@ def read_blocks(html: str) -> list[Block]:
         del stack[down_to:]
 
     for match in _TAG.finditer(html):
-        if match.start() > position and not (stack and stack[-1][2]):
-            text = unescape(html[position : match.start()])
-            pieces.append(text)
-            linked += len(text) if any(tag == "a" for tag, _, _ in reversed(stack[-4:])) else 0
+        if match.start() > position and not (stack and stack[-1][2] < 0):
+            add(unescape(html[position : match.start()]))
         position = match.end()
         if not match[3]:
             continue
@@ -121,22 +169,38 @@ def read_blocks(html: str) -> list[Block]:
                         break
                 elif stack[k][0] in BLOCKS:
                     break
-            if not (stack and stack[-1][2]):
+            if not (stack and stack[-1][2] < 0):
                 end_block()
         if tag in VOID:
-            if tag == "br" and not (stack and stack[-1][2]):
-                pieces.append(" ")
+            if tag == "br":
+                add(" ")
             continue
-        path, left_out = stack[-1][1:] if stack else ("", False)
-        if not left_out:
-            name, left_out = _open(tag, match[4], "article" in path or "main" in path)
+        path, inside = stack[-1][1:] if stack else ("", 0)
+        if inside >= 0:
+            name, invisible, words = _open(tag, match[4], "article" in path or "main" in path)
             if tag in CONTAINERS:
                 path = f"{path}>{name}" if path else name
+            if invisible:
+                inside = -1
+            elif words is not None:
+                around.append(Around(inside, around[inside].long or bool(LONG & words)))
+                articles.append(0)
+                sizes.append(0)
+                inside = len(around) - 1
+            elif tag == "main" or tag == ("h1" if around[inside].long else "article"):  # comments can be articles too
+                articles[inside] += 1
         if not match[4].endswith("/") or tag in BLOCKS:
-            stack.append((tag, path, left_out))
-    if not (stack and stack[-1][2]):
-        pieces.append(unescape(html[position:]))
+            stack.append((tag, path, inside))
+    if position < len(html):
+        add(unescape(html[position:]))
     end_block()
+    shown = _shown(around, articles, sizes)
+    blocks = []
+    for path, parts in found:
+        parts = [(text, link) for k, text, link in parts if k >= 0 and shown[k]]
+        text = " ".join("".join(text for text, _ in parts).split())
+        if text:
+            blocks.append(Block(path, text, sum(len(text) for text, link in parts if link)))
     return blocks
 
 

@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.main_text import extract_pages
+from ledgerlens.llm.main_text import extract, extract_pages
 from ledgerlens.llm.topk import nearest_vectors
 
 PAGE = """<!doctype html><html><head><title>T</title><style>p{{}}</style></head><body><nav><ul><li><a href=/>Home</a></ul></nav>
@@ -27,6 +27,19 @@ def test_main_text(spark):
     assert extract_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_an_article_inside_a_wrapper_named_like_a_menu():
+    story = "<h1>Title</h1><p>A story that is long enough to be the article of the page.</p>"
+    text = "Title\nA story that is long enough to be the article of the page."
+    menu = "<nav><a href=/>Home</a></nav><div class=comments><article><p>Nice</p></article></div>"
+    for page in (
+            f'<div class="right-sidebar">{menu}<article>{story}</article></div>', f'<div id="search-page">{menu}<div>{story}</div></div>',
+            f"<form>{menu}<div class=widget><main>{story}</main></div></form>", f"<p>Skip</p><div class=comments-open><article>{story}</article></div>"):
+        assert extract(f"<body>{page}<footer>Imprint</footer></body>", None) == text
+    comments = "<p>A comment that is much longer than the story is.</p>" * 9
+    for tag in ("div", "article"):
+        assert extract(f"<body><div>{story}</div><div class=comments><{tag}>{comments}</{tag}></div></body>", None) == text
+
+
 def test_nearest_vectors(spark):
     pick = random.Random(4)
     rows = [(i, [pick.gauss(0, 1) for _ in range(8)]) for i in range(700)]
