@@ -3,6 +3,8 @@
 import pytest
 
 from ledgerlens import jobs
+from ledgerlens.sources.catalog import table_sizes
+from ledgerlens.sources.folder import read_table
 
 JOBS = [
     "orphan_trades", "users_without_trades", "quality_summary", "problem_rows", "feed_problem_rows",
@@ -31,3 +33,11 @@ def test_date_range_filter_reaches_the_scan(spark, sf0001):
 def test_projection_is_pruned_at_the_scan(spark, sf0001):
     plan = _plan(jobs.first_trade_time(spark, sf0001))
     assert "ReadSchema: struct<login_hash:string,server_hash:string,symbol:string,close_time:timestamp_ntz>" in plan
+
+
+def test_table_sizes_read_every_column(spark, sf0001):
+    users = read_table(spark, sf0001, "users")
+    sizes = table_sizes({"users": users, "none": users.limit(0)})
+    scan = sizes._jdf.queryExecution().executedPlan().toString()
+    assert all(f"{name}:" in scan for name in users.columns)
+    assert {tuple(r) for r in sizes.collect()} == {("users", users.count(), 4), ("none", 0, 4)}
