@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
-    jaccard_join, main_text, mixing, packing, perplexity, sanitise, sharding, site_quality, topk, toxicity)
+    jaccard_join, lexical_search, licenses, main_text, mixing, packing, perplexity, sanitise, sharding, site_quality,
+    spelling, topk, toxicity)
 from ledgerlens.sources.folder import read_table
 
 #: Shares of all tokens that documents of each kind have in a mixture.
@@ -78,3 +79,18 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     found = sanitise.find_personal_data(read_table(spark, folder, "documents"))
     return found.select(
         "doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base_spans", 256).alias("base_sha256"), "spans", "n_term")
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every longer word of the documents with the common spelling that it stands for."""
+    return spelling.spelling_variants(spelling.word_rows(read_table(spark, folder, "documents")))
+
+
+def license_scans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the places of license names, and the licenses that it names or quotes."""
+    return licenses.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 best documents for every benchmark item."""
+    return lexical_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
