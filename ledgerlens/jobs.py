@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import daily, dedupe, grid, integrity
-from ledgerlens.plans import audit, checks, feed, report, sales
+from ledgerlens.plans import audit, checks, exposure, feed, orphans, recorded_audit, repair, report, restatement, sales
+from ledgerlens.sources.catalog import folder_source
 from ledgerlens.sources.folder import read_table, read_tables, table_path
 from ledgerlens.sources.shared import new_folder, path_exists
+from ledgerlens.sources.tables import StoredTable, named_table
 
 # The tables of a trading platform's database that the audit covers.
 AUDITED_TABLES = ["trades", "users", "trade_feed", "product_sales", "product_catalog"]
@@ -58,20 +60,36 @@ def duplicate_users(spark: SparkSession, source: str) -> DataFrame:
     return dedupe.extra_copies(_users(spark, source))
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    path = new_folder(spark, label)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def dedupe_users(spark: SparkSession, source: str) -> DataFrame:
-    """The users register without repeated rows, written as a table and read back."""
-    return _write_and_read(spark, dedupe.distinct_rows(_users(spark, source)), "users_deduplicated")
+    """The users register without repeated rows; it replaces the stored table users_deduplicated."""
+    return named_table(spark, "users_deduplicated").replace(dedupe.distinct_rows(_users(spark, source)))
 
 
 def dedupe_trades(spark: SparkSession, source: str) -> DataFrame:
-    """The trades table without repeated rows, written as a table and read back."""
-    return _write_and_read(spark, dedupe.distinct_rows(_trades(spark, source)), "trades_deduplicated")
+    """The trades table without repeated rows; it replaces the stored table trades_deduplicated."""
+    return named_table(spark, "trades_deduplicated").replace(dedupe.distinct_rows(_trades(spark, source)))
+
+
+def repair_trades(spark: SparkSession, source: str) -> DataFrame:
+    """Trades without repeats, misspelt symbols and missing contract sizes.
+
+    They replace the stored table trades_repaired; a row for each changed value replaces trade_repairs.
+    """
+    repaired = repair.repair_trades(_trades(spark, source))
+    named_table(spark, "trade_repairs").replace(repaired.changes)
+    return named_table(spark, "trades_repaired").replace(repaired.trades)
+
+
+def orphan_account_diagnosis(spark: SparkSession, source: str) -> DataFrame:
+    """Each account that trades but is not registered, with the reason why it is not found."""
+    return orphans.orphan_account_diagnosis(_trades(spark, source), _users(spark, source))
+
+
+# --- monitoring ------------------------------------------------------------------
+
+def account_peak_exposure(spark: SparkSession, source: str) -> DataFrame:
+    """Each account's largest amount traded within any 24 hours."""
+    return exposure.account_peak_exposure(_trades(spark, source))
 
 
 # --- audit -----------------------------------------------------------------------
@@ -100,9 +118,18 @@ def quality_audit(
     ``rows_folder`` (a new folder in the shared one by default).
     """
     present = [name for name in tables if path_exists(spark, table_path(source, name))]
-    result = audit.quality_audit(read_tables(spark, source, present))
-    audit.write_rows(result, rows_folder or new_folder(spark, "audit"))
-    return result.findings
+    return recorded_audit.record_audit(spark, read_tables(spark, source, present), rows_folder or new_folder(spark, "audit"))
+
+
+def audit_discovered_tables(spark: SparkSession, source: str, rows_folder: str | None = None) -> DataFrame:
+    """The audit's findings over every table that the folder holds, identifiers included in the range check."""
+    return audit_source(spark, folder_source(spark, source), rows_folder)
+
+
+def audit_source(spark: SparkSession, tables: dict[str, DataFrame], rows_folder: str | None = None) -> DataFrame:
+    """The audit's findings over a source whose tables were discovered; the rows behind them are written too."""
+    findings = recorded_audit.record_audit(spark, tables, rows_folder or new_folder(spark, "audit"), unranged=())
+    return findings.drop("message")
 
 
 def problem_rows(spark: SparkSession, source: str) -> DataFrame:
@@ -209,6 +236,17 @@ def ingest_trade_feed(spark: SparkSession, source: str) -> DataFrame:
     return feed.stored_trades(spark, store)
 
 
+def feed_restatement(spark: SparkSession, source: str) -> DataFrame:
+    """Daily volumes that change when the feed is merged into the trades.
+
+    The merged trades and the feed's bad rows are stored below a new folder in the shared one.
+    """
+    folder = new_folder(spark, "restated_trades")
+    table = StoredTable(spark, f"{folder}/trades")
+    table.replace(dedupe.distinct_rows(_trades(spark, source)))
+    return restatement.restate(table, StoredTable(spark, f"{folder}/rejected"), _feed(spark, source))
+
+
 # --- statistics ------------------------------------------------------------------------
 
 def join_statistics(spark: SparkSession, source: str) -> DataFrame:

@@ -40,3 +40,15 @@ def duplicate_count(df: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias(_COPIES))
         .agg(F.coalesce(F.sum(F.col(_COPIES) - 1), F.lit(0)).cast("bigint").alias("n_rows"))
     )
+
+
+def repeated_rows(df: DataFrame) -> DataFrame:
+    """The same rows as :func:`extra_copies`, found by a checksum of each row first.
+
+    Whole rows are only grouped where another row has the same checksum, so wide
+    rows without a copy are never moved. The table is read twice for that.
+    """
+    checksum = F.xxhash64(*df.columns)
+    counts = df.groupBy(checksum.alias("__checksum")).agg(F.count(F.lit(1)).alias(_COPIES))
+    repeated = counts.where(F.col(_COPIES) > 1).select("__checksum")
+    return extra_copies(df.join(repeated, checksum == F.col("__checksum"), "left_semi"))

@@ -67,6 +67,12 @@ _MESSAGES = {
     "user_without_trade": "%s: %d accounts never traded",
 }
 
+
+def finding_message(rule: str, subject: str, n: int) -> str:
+    """A finding in words; the subject is its column, or its table for rules on whole rows."""
+    return _MESSAGES[rule] % (subject, n)
+
+
 FINDINGS_SCHEMA = StructType(
     [
         StructField("table_name", StringType()),
@@ -100,7 +106,7 @@ class TableRules:
     """The rules that apply to one table, derived from its schema."""
 
     def __init__(self, df: DataFrame, max_length: int = MAX_TEXT_LENGTH, low=RANGE_LOW, high=RANGE_HIGH,
-                 max_holding_days: int = MAX_HOLDING_DAYS):
+                 max_holding_days: int = MAX_HOLDING_DAYS, identifiers: tuple[str, ...] = IDENTIFIER_COLUMNS):
         self.df = df
         self.types = {f.name: f.dataType for f in df.schema.fields}
         self.has_times = "open_time" in self.types and "close_time" in self.types
@@ -111,6 +117,7 @@ class TableRules:
         self.max_length = max_length
         self.low, self.high = low, high
         self.max_holding_days = max_holding_days
+        self.identifiers = identifiers
 
     def kind(self, name: str) -> str:
         return column_kind(self.types[name])
@@ -136,7 +143,7 @@ class TableRules:
         return [
             Rule("out_of_range", name, WARNING, out_of_range(self.numeric(name), self.low, self.high))
             for name in self.types
-            if self.kind(name) == "numeric" and name not in IDENTIFIER_COLUMNS
+            if self.kind(name) == "numeric" and name not in self.identifiers
         ]
 
     def row_rules(self) -> list[Rule]:
@@ -312,16 +319,6 @@ class AuditResult:
     warning_rows: dict[str, DataFrame]
 
 
-def write_rows(result: AuditResult, folder: str) -> None:
-    """Write the rows behind the findings below ``folder``, one table for each kind and source table."""
-    parts = {"orphan_trades": result.orphan_trades, "users_without_trades": result.users_without_trades}
-    parts |= {f"problem_rows/{name}": df for name, df in result.problem_rows.items()}
-    parts |= {f"warning_rows/{name}": df for name, df in result.warning_rows.items()}
-    for name, df in parts.items():
-        if df is not None:
-            df.write.parquet(f"{folder}/{name}")
-
-
 def quality_audit(tables: dict[str, DataFrame]) -> AuditResult:
     """Audit every table: trades against users both ways (when both exist) plus all row rules."""
     findings = quality_summary(tables) if tables else None

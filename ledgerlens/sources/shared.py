@@ -37,6 +37,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """The same rows, written once below the shared folder and read back, so that no later step computes them again."""
+    path = new_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_store(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows of a table that this library wrote; none if nothing has been written yet."""
     if not path_exists(spark, path):

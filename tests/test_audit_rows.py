@@ -1,6 +1,7 @@
 """What the audit writes besides its findings, and exact values of single rules."""
 
 import datetime as dt
+import decimal
 
 from pyspark.sql import functions as F
 
@@ -15,9 +16,13 @@ def test_rows_behind_the_findings(spark, sf0001, tmp_path):
                 if r.column_name is None}
     assert spark.read.parquet(f"{folder}/orphan_trades").count() == findings["trades", "orphan_trade"]
     assert spark.read.parquet(f"{folder}/users_without_trades").count() == findings["users", "user_without_trade"]
-    duplicates = spark.read.parquet(f"{folder}/problem_rows/users").where("rule = 'duplicate_row'")
-    assert duplicates.count() == findings["users", "duplicate_row"]
-    assert spark.read.parquet(f"{folder}/warning_rows/trades").count() > 0
+    users, trades = (spark.read.parquet(f"{folder}/rows/{name}") for name in ("users", "trades"))
+    assert users.where("array_contains(failed.rule, 'duplicate_row')").count() == findings["users", "duplicate_row"]
+    for severity, jobs_rows in (("issue", checks.missing_rows), ("warning", checks.numeric_range)):
+        rule = {"issue": "missing_value", "warning": "out_of_range"}[severity]
+        written = trades.where(F.col("severity") == severity).where(F.exists("failed.rule", lambda r: r == rule)).select("row.*")
+        expected = jobs_rows(spark.read.parquet(f"{sf0001}/trades.parquet")).select(written.columns).distinct()
+        assert written.distinct().exceptAll(expected).count() == expected.exceptAll(written.distinct()).count() == 0
 
 
 def test_a_source_without_users_skips_the_account_rules(spark, sf0001, tmp_path):
@@ -27,6 +32,53 @@ def test_a_source_without_users_skips_the_account_rules(spark, sf0001, tmp_path)
     assert rules and not rules & {"orphan_trade", "user_without_trade"}
 
 
+def brute_force_findings(name, df):
+    """Every rule on every value in plain Python; columns of other types are only checked for NULL."""
+    rows, counts = [tuple(r) for r in df.collect()], {}
+    punctuation = set("!@#$%^&*(),.?/\"'")
+
+    def add(rule, column, hits, severity="issue"):
+        if hits:
+            counts[name, rule, column] = (severity, hits)
+
+    for i, column in enumerate(df.columns):
+        values = [r[i] for r in rows]
+        missing = [v is None or v != v for v in values]
+        add("missing_value", column, sum(missing))
+        values = [v for v, gone in zip(values, missing) if not gone]
+        texts = [v for v in values if isinstance(v, str)]
+        add("edge_spaces", column, sum(v.startswith(" ") or v.endswith(" ") for v in texts))
+        add("special_characters", column, sum(bool(punctuation & set(v)) for v in texts))
+        add("long_string", column, sum(len(v) > 50 for v in texts))
+        numbers = [v for v in values if isinstance(v, (int, float, decimal.Decimal)) and not isinstance(v, bool)]
+        add("out_of_range", column, sum(not 0 <= v <= 99_999_999 for v in numbers), "warning")
+    add("duplicate_row", None, len(rows) - len(set(map(repr, rows))))
+    return counts
+
+
+def test_tables_that_nobody_named(spark, tmp_path):
+    """A folder of made-up tables of all types, one of them without rows; a new one is found without a change of code."""
+    source = str(tmp_path / "source")
+    nan = float("nan")
+    things = [
+        (1, " a", nan, [1, None], dt.date(2020, 1, 1), True, decimal.Decimal("-0.01")), (1, " a", nan, [1, None], dt.date(2020, 1, 1), True, decimal.Decimal("-0.01")),
+        (1, " a", nan, [1, None], dt.date(2020, 1, 1), True, decimal.Decimal("-0.01")), (-5, "x" * 51, 1e300, None, None, None, None),
+        (-5, "x" * 50, 0.0, [], None, None, None), (-5, "é,", 99_999_999.0, [2], None, False, decimal.Decimal("99999999.01")), (None,) * 7, (None,) * 7]
+    schema = "id long, severity string, failed double, row array<int>, day date, flag boolean, price decimal(12,2)"
+    spark.createDataFrame(things, schema).write.parquet(f"{source}/things.parquet")
+    spark.createDataFrame([], schema).write.parquet(f"{source}/nothing.parquet")
+
+    def found():
+        rows = jobs.audit_discovered_tables(spark, source).collect()
+        return {(r.table_name, r.rule, r.column_name): (r.severity, r.n_rows) for r in rows}
+
+    expected = brute_force_findings("things", spark.read.parquet(f"{source}/things.parquet"))
+    assert expected["things", "duplicate_row", None] == ("issue", 3)
+    assert found() == expected
+    spark.createDataFrame([("a.b",)], "word string").write.parquet(f"{source}/added.parquet")
+    assert found() == expected | {("added", "special_characters", "word"): ("issue", 1)}
+
+
 def test_holding_days_on_long_spans(spark):
     rows = [(dt.datetime(1500, 1, 1), dt.datetime(2020, 1, 1, 23, 59, 59, 999999)), (dt.datetime(2020, 1, 2), dt.datetime(2020, 1, 1, 23))]
     frame = spark.createDataFrame(rows, "a timestamp_ntz, b timestamp_ntz")
