@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import clean_symbol
-from ledgerlens.operators.running import bucketed_running_sum, dense_rank_in_groups
+from ledgerlens.operators.running import bucketed_running_sum, text_rank_in_groups
 
 SERIES = ["login_hash", "server_hash", "symbol"]
 DAY = "dt_report"
@@ -108,23 +108,22 @@ def period_to_date(
 
 def login_rank_by_day(daily: DataFrame, out: str = "rank_count_prev_7d") -> DataFrame:
     """Per day, dense rank of login hashes in descending text order, a NULL login first."""
-    ranked = dense_rank_in_groups(
-        daily, [DAY], "login_hash", F.col("login_hash").desc_nulls_first(), out
-    )
-    return ranked.withColumn(out, F.col(out).cast("int"))
+    return text_rank_in_groups(daily, [DAY], "login_hash", out).withColumn(out, F.col(out).cast("int"))
 
 
 def running_volume_all(daily: DataFrame, order_keys: list[Column] | None = None) -> DataFrame:
     """Add the running volume over every series-day of every account, in day order.
 
-    Ties within a day are ordered by ``order_keys`` (login, server, symbol,
-    ascending, NULL last by default). Computed per day plus day offsets, never in one task.
+    Ties within a day are ordered by ``order_keys``, the login first (login, server,
+    symbol by default), ascending with NULL last. Each task sums the logins of a day
+    that begin with the same two characters; logins are hashes, so these parts are even.
     """
     if order_keys is None:
         order_keys = [F.col(c).asc_nulls_last() for c in SERIES]
-    return bucketed_running_sum(
-        daily, F.unix_date(F.col(DAY)), order_keys, F.col("daily_volume"), "sum_volume_prev_all"
-    )
+    login = F.col("login_hash")
+    part = F.when(F.col(DAY).isNotNull(), F.struct(
+        F.unix_date(F.col(DAY)), login.isNull(), F.coalesce(F.substring(login, 1, 2), F.lit(""))))
+    return bucketed_running_sum(daily, part, order_keys, F.col("daily_volume"), "sum_volume_prev_all")
 
 
 def symbol_volume_rank(daily7: DataFrame, out: str = "rank_volume_symbol_prev_7d") -> DataFrame:

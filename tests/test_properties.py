@@ -5,9 +5,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlens import jobs
-from ledgerlens.operators import daily, dedupe, running
-from ledgerlens.plans import sales
+from ledgerlens.operators import daily, dedupe, running, runs
+from ledgerlens.plans import report, sales
 from ledgerlens.sources.folder import read_table
+from tests.fixtures import HOUR, TRADES_SCHEMA, USERS_SCHEMA, trade, ts
 
 
 def test_bucketed_running_sum_equals_plain_window(spark, sf001):
@@ -87,3 +88,58 @@ def test_dense_rank_in_groups_equals_plain_window(spark, sf001):
     assert ours.count() == df.count()
     assert ours_counts.exceptAll(plain_counts).count() == 0
     assert plain_counts.exceptAll(ours_counts).count() == 0
+
+
+def test_text_rank_in_groups_equals_plain_window(spark, sf001):
+    trades = read_table(spark, sf001, "trades").select("server_hash", "login_hash", "symbol")
+    # Made-up rows for the test: NULL group, NULL text, texts shorter than their part and repeated ones.
+    extra = spark.createDataFrame(
+        [(None, "a", "X"), (None, None, "Y"), ("s", None, "Z"), ("s", "", "W"), ("s", "b", "V"), ("s", "b", "U"), ("s", "bé", "T"), ("s", "bés", "T")],
+        "server_hash string, login_hash string, symbol string")
+    df = trades.unionByName(extra)
+    plain = df.withColumn("r", F.dense_rank().over(Window.partitionBy("server_hash").orderBy(F.col("login_hash").desc_nulls_first())))
+    for letters in (1, 2, 40):
+        ours = running.text_rank_in_groups(df, ["server_hash"], "login_hash", "r", letters)
+        assert ours.exceptAll(plain).count() == plain.exceptAll(ours).count() == 0
+
+
+@pytest.mark.parametrize("tasks", ["1", "8", "300"])
+def test_runs_expand_in_descending_order(spark, tasks):
+    """Runs made up for the test: many short ones, one that crosses every range, and some without copies."""
+    rows = [(i, 1 + i % 3, i % 5) for i in range(400)] + [(1000, 1, 20_000), (1001, 7, 1), (1002, 19_999, 500)]
+    frame = spark.createDataFrame(rows, "name int, number long, copies long")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    try:
+        shares = runs.number_ranges(frame, F.col("number"), F.col("copies"))
+        found = [tuple(r) for r in runs.expand_in_descending_order(frame, "number", "copies", shares, ["name"]).collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert [n for _, n in found] == sorted((n for _, n in found), reverse=True)
+    assert sorted(found) == sorted((name, first + i) for name, first, copies in rows for i in range(copies))
+
+
+def test_grid_with_metrics_against_plain_python(spark):
+    """Two currencies, a comma spelling beside the plain one on the same day, idle days and a disabled account."""
+    users = [("A", "S1", "USD", 1), ("A", "S1", "EUR", 1), ("A", "S1", "EUR", 1), ("B", "S1", "USD", 0)]
+    trades = [
+        trade(1, "A", "USDCHF", 1.0, 1.0, "2020-06-01 10:00:00", HOUR), trade(2, "A", "USD,CHF", 2.0, 1.0, "2020-06-01 11:00:00", HOUR),
+        trade(3, "A", "USDCHF", 4.0, 1.0, "2020-06-03 10:00:00", HOUR), trade(4, "A", "USDCHF", 8.0, None, "2020-06-03 10:00:00", HOUR),
+        trade(5, "A", "XAUUSD", 0.0, 1.0, "2020-06-02 10:00:00", HOUR), trade(6, "B", "USDCHF", 9.0, 1.0, "2020-06-01 10:00:00", HOUR)]
+    start, end = ts("2020-06-01 00:00:00").date(), ts("2020-06-03 00:00:00").date()
+    grid = report.grid_with_metrics(
+        spark.createDataFrame(users, USERS_SCHEMA), spark.createDataFrame(trades, TRADES_SCHEMA), start, end).collect()
+    volumes = {(1, "USDCHF"): [1.0, 2.0], (3, "USDCHF"): [4.0]}
+    copies = {"USDCHF": 3, "USD,CHF": 1, "XAUUSD": 1}
+    expected = []
+    for day in (1, 2, 3):
+        for symbol, n in copies.items():
+            found = volumes.get((day, symbol), [None])
+            expected += [(day, symbol, currency, volume) for currency in ("EUR", "USD") for volume in found for _ in range(n)]
+    assert sorted(map(repr, expected)) == sorted(repr((r.dt_report.day, r.symbol, r.currency, r.daily_volume)) for r in grid)
+    numbers = {}
+    for r in grid:
+        numbers.setdefault((r.dt_report.day, r.symbol), []).append((r.row_number, r.currency))
+    for (day, symbol), rows in numbers.items():
+        assert [n for n, _ in sorted(rows)] == list(range(1, 2 * copies[symbol] * len(volumes.get((day, symbol), [None])) + 1))
+        assert [c for _, c in sorted(rows)] == sorted(c for _, c in rows)
