@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import daily, dedupe, grid, integrity
-from ledgerlens.plans import audit, checks, exposure, feed, orphans, recorded_audit, repair, report, restatement, sales
+from ledgerlens.plans import audit, checks, exposure, feed, orphans, recorded_audit, repair, report, restatement, review, sales
 from ledgerlens.sources.catalog import folder_source
 from ledgerlens.sources.folder import read_table, read_tables, table_path
 from ledgerlens.sources.shared import new_folder, path_exists
@@ -92,6 +92,31 @@ def account_peak_exposure(spark: SparkSession, source: str) -> DataFrame:
     return exposure.account_peak_exposure(_trades(spark, source))
 
 
+def end_of_day_positions(spark: SparkSession, source: str) -> DataFrame:
+    """What each account held open at the end of every report day."""
+    return review.end_of_day_positions(_trades(spark, source))
+
+
+def long_holding_analysis(spark: SparkSession, source: str) -> DataFrame:
+    """Whether trades held for over a year are usual for their account."""
+    return review.long_holding_analysis(_trades(spark, source))
+
+
+def report_completeness(spark: SparkSession, source: str) -> DataFrame:
+    """How complete each day's volume was 0, 1, 7 and 30 days later."""
+    return review.report_completeness(_feed(spark, source))
+
+
+def report_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """Every trade by close day: in the daily report, or the first reason why not."""
+    return review.report_reconciliation(_trades(spark, source), _users(spark, source))
+
+
+def zero_volume_review(spark: SparkSession, source: str) -> DataFrame:
+    """Trades without a positive volume beside their account's nearest proper trade."""
+    return review.zero_volume_review(_trades(spark, source))
+
+
 # --- audit -----------------------------------------------------------------------
 
 def missing_value_counts(spark: SparkSession, source: str) -> DataFrame:
