@@ -21,12 +21,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
+from tokenizers import Tokenizer
 
 from ledgerlens.llm.storage import stored
 
 #: How byte-level BPE cuts a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-RANKS = "byte_bpe_50k.tiktoken"
+#: The same vocabulary for either encoder.
+RANKS, TOKENIZER = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 END_OF_TEXT = "<|endoftext|>"
 
 #: Lengths that patterns of three and four pieces are built around.
@@ -43,9 +45,19 @@ def _encoding(folder: str) -> tiktoken.Encoding:
         "byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+@cache
+def _tokenizer(folder: str) -> Tokenizer:
+    return Tokenizer.from_file(os.path.join(folder, TOKENIZER))
+
+
 def token_ids(text: str, folder: str) -> np.ndarray:
     """The ids of a text and a closing 0."""
-    return np.append(_encoding(folder).encode_to_numpy(text, allowed_special="all"), 0).astype("<u4")
+    try:
+        ids = _encoding(folder).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        # The faster encoder gives up on very long runs of white space.
+        ids = _tokenizer(folder).encode(text, add_special_tokens=False).ids
+    return np.append(ids, 0).astype("<u4")
 
 
 def _cut(batches, folder: str, size: int):

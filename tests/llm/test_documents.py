@@ -246,3 +246,20 @@ def test_odd_and_empty_tables(spark):
         assert perplexity.keep_good_documents(docs).columns == docs.columns
     assert perplexity.judge_documents(docs).count() == sanitise.find_personal_data(docs).count() == 0
     assert packing.pack_documents(docs, folder).count() == sharding.hilbert_shards(docs, ["lang", "n_chars"]).count() == 0
+
+
+def test_long_white_space_is_packed():
+    folder = os.environ["TOKENIZER_DIR"]
+    text = "a" + " " * 1_100_000 + "b"
+    ids = packing.token_ids(text, folder)
+    assert ids[-1] == 0
+    assert Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).decode(ids[:-1].tolist()) == text
+
+
+def test_quality_filter_leaves_other_columns_alone(spark):
+    """Columns named like the filter's own ones; every text is in a language of its own."""
+    text = " ".join(f"word{n}" for n in range(40))
+    rows = [(i, text, f"l{i}", i, "x", 0.5, "s") for i in range(30)]
+    docs = spark.createDataFrame(
+        rows, "doc_id long, text string, lang string, text_id long, text_lang string, middle double, statistics string")
+    assert sorted(map(tuple, perplexity.keep_good_documents(docs).collect())) == rows
