@@ -252,18 +252,17 @@ def perplexity_bands(scored: DataFrame) -> DataFrame:
 
 def with_verdict(docs: DataFrame, bands: DataFrame) -> DataFrame:
     """`docs` with `base_failed` (too short or repetitive) and `kept`, from column statistics."""
-    values = {row["lang"]: (row["middle"], row["spread"]) for row in bands.limit(10_000).collect()}
-    everywhere = values.pop(None, None) or (0.0, 0.0)
-    table = F.create_map(*(F.lit(x) for lang, (m, s) in values.items() for x in (lang, m))) if values else None
-    spreads = F.create_map(*(F.lit(x) for lang, (m, s) in values.items() for x in (lang, s))) if values else None
-    lang = F.coalesce(F.col("lang").cast("string"), F.lit(""))
-    middle = F.coalesce(F.try_element_at(table, lang), F.lit(everywhere[0])) if values else F.lit(everywhere[0])
-    spread = F.coalesce(F.try_element_at(spreads, lang), F.lit(everywhere[1])) if values else F.lit(everywhere[1])
+    bands = stored(bands, "bands")
+    everywhere = bands.where("lang IS NULL").first()
+    own = bands.where("lang IS NOT NULL").select(F.col("lang").alias("band_lang"), "middle", "spread")
+    judged = docs.join(own, F.coalesce(F.col("lang").cast("string"), F.lit("")) == F.col("band_lang"), "left")
+    middle, spread = (
+        F.coalesce(name, F.lit(everywhere[name] if everywhere else None), F.lit(0.0)) for name in ("middle", "spread"))
     s = F.col("statistics")
     failed = (s["n_words"] < MIN_WORDS) | (100 * s["n_repeat_words"] > MAX_REPEATED_PERCENT * s["n_words"])
     reach = BAND_REACH * spread * F.sqrt(1 + BAND_WORDS / F.greatest(s["n_words"], F.lit(1)))
     inside = F.abs(s["log_loss"] / F.greatest(s["n_words"], F.lit(1)) - middle) <= reach + 1e-9
-    return docs.withColumn("base_failed", failed).withColumn("kept", ~failed & inside)
+    return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & inside).drop("band_lang", "middle", "spread")
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
@@ -286,5 +285,5 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     judged = with_verdict(scored, perplexity_bands(scored.select("lang", "statistics.*")))
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(""))
     rejected = judged.where(~F.col("kept")).select("text_id", lang.alias("text_lang")).distinct()
-    return docs.withColumns({"text_id": _text_id(), "text_lang": lang}).join(
-        rejected, ["text_id", "text_lang"], "left_anti").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), _text_id().alias("text_id"), lang.alias("text_lang"))
+    return rows.join(rejected, ["text_id", "text_lang"], "left_anti").select("row.*")
