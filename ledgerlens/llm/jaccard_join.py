@@ -6,10 +6,11 @@ any further comparison. A large set enters the inverted lists of its rarest
 shingles; sets that meet there are compared in full. The boundary between the
 two is where the estimated work is least.
 
-Equal sets are one class from the start, and only classes are compared. Each class is
-first compared with the smallest one it meets, so a large group of near copies is
-joined by about as many comparisons as it has members. Remaining pairs are compared
-only where a list still holds classes that are not connected yet, neighbours by size first.
+Equal sets are one class from the start, and only classes are compared. Each class is first
+compared with the least altered ones it meets, those with the fewest rare shingles: the versions
+of a text are more like its original than like each other. So a large group of near copies is
+joined by a few comparisons for each member. Remaining pairs are compared only where a list
+still holds classes that are not connected yet.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations
-from math import comb
+from math import comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ FILTER_BITS = 1 << 26
 #: Frequent shingles are known by their upper 40 bits.
 SHORTER = np.uint64(24)
 HOT_PARTS = 64
+#: Sets that each set is first compared with.
+PARTNERS = 3
 SUBSET_SIZES = 24
 
 
@@ -99,10 +102,11 @@ def _postings(batches, width: int, percent: int, boundary: int, frequent):
     """Subsets of small sets and the rarest shingles of large ones, each with its set."""
     common, done = frequent.value, set()
     for batch in batches:
-        keys, shared, ids, sizes, places, hot = [], [], [], [], [], []
+        keys, shared, ids, sizes, places, rare, hot = [], [], [], [], [], [], []
 
-        def add(key: np.ndarray, own: np.uint64, size: int, subset: int, place, frequent) -> None:
-            for column, value in ((keys, key), (shared, subset), (ids, own), (sizes, size), (places, place), (hot, frequent)):
+        def add(key: np.ndarray, own: np.uint64, size: int, subset: int, place, unusual: int, frequent) -> None:
+            for column, value in (
+                (keys, key), (shared, subset), (ids, own), (sizes, size), (places, place), (rare, unusual), (hot, frequent)):
                 column.append(np.broadcast_to(value, len(key)))
 
         for _, members in shingle_sets(batch.column(1), width):
@@ -116,21 +120,23 @@ def _postings(batches, width: int, percent: int, boundary: int, frequent):
                 total = spread.sum(keepdims=True)
                 for left_out in range(size - need + 1):
                     subsets = [total - spread[list(gone)].sum() for gone in combinations(range(size), left_out)]
-                    add(mix(np.concatenate(subsets) + np.uint64(size - left_out)), own, size, size - left_out, 0, False)
+                    add(mix(np.concatenate(subsets) + np.uint64(size - left_out)), own, size, size - left_out, 0, size, False)
             if size > boundary * percent // 100:
                 short = members >> SHORTER
                 at = np.minimum(np.searchsorted(common, short), max(len(common) - 1, 0))
                 is_common = common[at] == short if len(common) else np.zeros(size, bool)
                 order = np.argsort(is_common, kind="stable")[: size - need + 1]
-                add(members[order], own, size, 0, np.arange(len(order)), is_common[order])
+                add(members[order], own, size, 0, np.arange(len(order)), size - int(is_common.sum()), is_common[order])
         if keys:
             flags = np.concatenate(hot)
             own = np.concatenate(ids)
-            part = np.where(flags, own >> np.uint64(32), 0).astype(np.int64) % HOT_PARTS
+            keys = np.concatenate(keys)
+            # Each list deals its sets anew, so that all alike sets meet in some list.
+            part = np.where(flags, mix(keys ^ own) >> np.uint64(32), 0).astype(np.int64) % HOT_PARTS
             yield pa.RecordBatch.from_arrays(
-                [_as_long(np.concatenate(keys)), _as_long(own)]
-                + [pa.array(np.concatenate(x).astype(np.int64)) for x in (shared, sizes, places)] + [pa.array(part), pa.array(flags)],
-                ["key", "set_id", "shared", "size", "place", "part", "hot"])
+                [_as_long(keys), _as_long(own)]
+                + [pa.array(np.concatenate(x).astype(np.int64)) for x in (shared, sizes, places, rare)] + [pa.array(part), pa.array(flags)],
+                ["key", "set_id", "shared", "size", "place", "rare", "part", "hot"])
 
 
 def _mark(number: str) -> Column:
@@ -222,6 +228,14 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return stored(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")
 
 
+def _partners(met: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each set and the PARTNERS leaders that it meets in most lists, the least altered if equal."""
+    best = Window.partitionBy("a").orderBy(F.desc("lists"), "leader")
+    return (
+        met.where("set_id <> leader.set_id").groupBy(F.col("set_id").alias("a"), "leader").agg(F.count("*").alias("lists"))
+        .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= PARTNERS).select("a", F.col("leader.set_id").alias("b")))
+
+
 def near_duplicate_groups(
     docs: DataFrame, percent: int = 85, width: int = 4, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -258,57 +272,53 @@ def near_duplicate_groups(
     postings = texts.mapInArrow(
         partial(_postings, width=width, percent=percent, boundary=boundary,
                 frequent=spark.sparkContext.broadcast(common)),
-        "key long, set_id long, shared long, size long, place long, part long, hot boolean")
+        "key long, set_id long, shared long, size long, place long, rare long, part long, hot boolean")
     in_list = Window.partitionBy("key", "shared", "part").orderBy("size", "set_id")
+    # Sets of similar size have the same or the next of these classes.
+    size_class = F.floor(F.ln("size") / log(100 / min(percent, 99))).cast("int")
+    # Equally altered sets take turns at leading, since some of them are like few others.
+    turn = F.xxhash64("key", "set_id")
+    of_like_size = Window.partitionBy("key", "shared", "part", "size_class").orderBy("rare", turn)
     lists = stored(
         postings.repartition("key", "shared", "part").distinct()
         .withColumn("before", F.lag("set_id").over(in_list))
         .withColumn("first", F.first("set_id").over(in_list))
         .withColumn("first_size", F.first("size").over(in_list))
+        .withColumn("size_class", size_class)
+        .withColumn("leader", F.first(F.struct("rare", "set_id")).over(of_like_size))
         .withColumn("followed", F.lead("set_id").over(in_list).isNotNull())
         .where(F.col("before").isNotNull() | F.col("followed") | F.col("hot"))
-        .select("key", "shared", "set_id", "size", "place", "before", "first", "first_size", "hot"), "lists")
+        .select("key", "shared", "set_id", "size", "place", "size_class", "before", "first", "first_size", "leader", "hot"), "lists")
 
     subset_links = lists.where(
         (F.col("shared") > 0) & F.col("before").isNotNull()
         & (F.col("shared") * 100 >= percent * (F.col("first_size") + F.col("size") - F.col("shared")))
     ).select(F.col("set_id").alias("a"), F.col("first").alias("b"))
     large = lists.where("shared = 0")
-    heads = Window.partitionBy("key").orderBy("size", "set_id")
-    next_heads = (
-        large.where("hot and before is null").withColumn("other", F.lag("set_id").over(heads))
-        .where("other is not null").select(F.col("set_id").alias("a"), F.col("other").alias("b")))
-    firsts = (
-        large.where("before is not null").groupBy("set_id").agg(F.min(F.struct("first_size", "first")).alias("first"))
-        .select(F.col("set_id").alias("a"), F.col("first.first").alias("b")))
-    tried = _ordered(firsts.union(next_heads))
+    in_class = Window.partitionBy("key", "size_class").orderBy("leader.rare", turn)
+    of_parts = large.where("hot and leader.set_id = set_id").withColumn("leader", F.first("leader").over(in_class))
+    tried = _ordered(_partners(large).union(_partners(of_parts)))
     links = stored(subset_links.union(_similar(texts, sets, tried, width, percent)), "links")
     groups = stored(connected_components(links), "groups")
 
-    # Where a list still holds sets of several components, neighbours and then all its pairs across them count.
-    for neighbours in (True, False):
-        placed = large.select("key", "set_id", "size", "place", "before").join(
-            groups.withColumnRenamed("node", "set_id"), "set_id", "left"
-        ).withColumn("component", F.coalesce("component", "set_id"))
-        mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        left = stored(
-            placed.join(mixed.select("key"), "key", "left_semi").join(sets.select("set_id", "sketch"), "set_id"), "mixed")
-        right = left.select("key", *(F.col(x).alias(f"other_{x}") for x in ("set_id", "size", "place", "component", "sketch")))
-        most = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
-        among = F.col("before") == F.col("other_set_id") if neighbours else F.col("set_id") > F.col("other_set_id")
-        rest = _ordered(
-            left.join(right, (left["key"] == right["key"]) & among)
-            .where(
-                (F.col("component") != F.col("other_component"))
-                & (F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent)
-                & (most * (100 + percent) >= (F.col("size") + F.col("other_size")) * percent)
-                & _may_be_similar("size", "sketch", "other_size", "other_sketch", percent))
-            .select(F.col("set_id").alias("a"), F.col("other_set_id").alias("b"))).join(tried, ["a", "b"], "left_anti")
-        more = stored(_similar(texts, sets, rest, width, percent), "links")
-        tried = tried.union(rest)
-        if not more.isEmpty():
-            links = links.union(more)
-            groups = stored(connected_components(links), "groups")
+    # Where a list still holds sets of several components, all its pairs across them count.
+    placed = large.select("key", "set_id", "size", "place").join(
+        groups.withColumnRenamed("node", "set_id"), "set_id", "left"
+    ).withColumn("component", F.coalesce("component", "set_id"))
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    left = stored(placed.join(mixed.select("key"), "key", "left_semi").join(sets.select("set_id", "sketch"), "set_id"), "mixed")
+    right = left.select("key", *(F.col(x).alias(f"other_{x}") for x in ("set_id", "size", "place", "component", "sketch")))
+    most = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    rest = _ordered(
+        left.join(right, (left["key"] == right["key"]) & (F.col("set_id") > F.col("other_set_id")))
+        .where(
+            (F.col("component") != F.col("other_component"))
+            & (F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent)
+            & (most * (100 + percent) >= (F.col("size") + F.col("other_size")) * percent)
+            & _may_be_similar("size", "sketch", "other_size", "other_sketch", percent))
+        .select(F.col("set_id").alias("a"), F.col("other_set_id").alias("b"))).join(tried, ["a", "b"], "left_anti")
+    links = links.union(stored(_similar(texts, sets, rest, width, percent), "links"))
+    groups = stored(connected_components(links), "groups")
 
     smallest = (
         sets.join(groups, sets["set_id"] == groups["node"]).groupBy("component").agg(F.min("owner").alias("component_id")))
