@@ -3,9 +3,9 @@
 The report pairs every enabled account and currency with every trade of the
 account and repeats each pairing on every calendar day. That grid is never
 built by joining row-level trades to the calendar: trades are first collapsed
-to one row per account, raw symbol and currency with a copy count, days are
-generated per row, and copies are emitted last, in chunks spread over tasks so
-a very active account does not land its whole fan-out in one task.
+to one row per account, raw symbol and currency with a copy count, these rows
+are dealt to tasks in pieces, so a very active account does not land its whole
+fan-out in one task, and copies and days are only generated there.
 """
 
 from __future__ import annotations
@@ -79,48 +79,64 @@ def grid_pairs(users: DataFrame, trades: DataFrame) -> DataFrame:
     return pairs.withColumn("row_offset", F.coalesce(F.sum("n_trades").over(before), F.lit(0)))
 
 
+def dealt_pieces(df: DataFrame, count: str, first: Column, chunk: int = COPY_CHUNK) -> DataFrame:
+    """Rows that stand for ``count`` numbered copies, cut into pieces of at most ``chunk`` numbers and dealt to all tasks.
+
+    A piece's copies are numbered from ``first_copy`` to ``last_copy``. Dealing them
+    before any copy is made moves little and leaves every task about as many copies to make.
+    """
+    n = F.col(count)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = df.where(n > 0).withColumn("__first", first).withColumn(
+        "__piece", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("int")))).repartition(tasks)
+    return pieces.withColumns({
+        "first_copy": F.col("__first") + F.col("__piece") * chunk,
+        "last_copy": F.col("__first") + F.least(n, (F.col("__piece") + 1) * chunk) - 1}).drop("__first", "__piece")
+
+
+def copies_per_piece(start: dt.date, end: dt.date) -> int:
+    """How many copies make about ``COPY_CHUNK`` rows once each is repeated on every day."""
+    return max(1, COPY_CHUNK // ((end - start).days + 1))
+
+
+def each_copy(pieces: DataFrame, out: str) -> DataFrame:
+    """One row for each copy of a dealt piece, with its number in ``out``."""
+    return pieces.withColumn(out, F.explode(F.sequence("first_copy", "last_copy"))).drop("first_copy", "last_copy")
+
+
 def expand_copies(
     df: DataFrame, count: str, first: Column, out: str, chunk: int = COPY_CHUNK
 ) -> DataFrame:
     """Emit ``count`` copies of each row, numbered ``first`` .. ``first + count - 1`` in ``out``.
 
     Rows with at most ``chunk`` copies expand where they are. Larger counts are
-    cut into chunks that are dealt round-robin to tasks before their copies are
+    cut into pieces that are dealt to tasks before their copies are
     generated, so one very active series never generates its whole fan-out in
     one task; only those rows pay for that extra shuffle.
     """
     n = F.col(count)
-    numbered = df.withColumn("__first", first)
     # A count of zero (or NULL) emits nothing; sequence() would count down instead.
-    small = numbered.where((n >= 1) & (n <= chunk)).withColumn(
-        out, F.explode(F.sequence(F.col("__first"), F.col("__first") + n - 1))
-    )
-    chunked = numbered.where(n > chunk).withColumn(
-        "__chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("int")))
-    )
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = chunked.repartition(tasks)
-    lo = F.col("__first") + F.col("__chunk") * chunk
-    hi = F.col("__first") + F.least(n, (F.col("__chunk") + 1) * chunk) - 1
-    large = spread.withColumn(out, F.explode(F.sequence(lo, hi))).drop("__chunk")
-    return small.unionByName(large).drop("__first")
+    small = df.where((n >= 1) & (n <= chunk)).withColumn(out, F.explode(F.sequence(first, first + n - 1)))
+    return small.unionByName(each_copy(dealt_pieces(df.where(n > chunk), count, first, chunk), out))
 
 
 def calendar_grid(
     users: DataFrame, trades: DataFrame, start: dt.date = REPORT_START, end: dt.date = REPORT_END
 ) -> DataFrame:
     """Every report day crossed with every enabled account-trade pairing, with the series' first close time."""
-    pairs = grid_pairs(users, trades).withColumn(DAY, F.explode(calendar_days(start, end)))
-    copies = expand_copies(pairs, "n_trades", F.lit(1), "__copy")
-    return copies.select(DAY, *ACCOUNT, "symbol", "currency", "date_first_trade")
+    pieces = dealt_pieces(grid_pairs(users, trades), "n_trades", F.lit(1), copies_per_piece(start, end))
+    copies = each_copy(pieces, "__copy")
+    return copies.select(
+        F.explode(calendar_days(start, end)).alias(DAY), *ACCOUNT, "symbol", "currency", "date_first_trade")
 
 
 def report_row_number(
     users: DataFrame, trades: DataFrame, start: dt.date = REPORT_START, end: dt.date = REPORT_END
 ) -> DataFrame:
     """The grid with each (day, account, raw symbol) group's rows numbered 1..n by currency, NULL last."""
-    pairs = grid_pairs(users, trades).withColumn(DAY, F.explode(calendar_days(start, end)))
-    copies = expand_copies(pairs, "n_trades", F.col("row_offset") + 1, "row_number")
+    pairs = grid_pairs(users, trades)
+    pieces = dealt_pieces(pairs, "n_trades", F.col("row_offset") + 1, copies_per_piece(start, end))
+    copies = each_copy(pieces, "row_number")
     return copies.select(
-        DAY, *ACCOUNT, "symbol", "currency", F.col("row_number").cast("int").alias("row_number")
-    )
+        F.explode(calendar_days(start, end)).alias(DAY), *ACCOUNT, "symbol", "currency",
+        F.col("row_number").cast("int").alias("row_number"))

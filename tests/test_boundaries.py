@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import text
@@ -179,3 +180,13 @@ def test_expand_copies_small_and_chunked_counts(spark):
     out = expand_copies(df, "n", F.col("start"), "i", chunk=4).select("k", "i").collect()
     expected = sorted((k, s + j) for k, s, n in rows for j in range(n or 0))
     assert sorted((r.k, r.i) for r in out) == expected
+
+
+@pytest.mark.parametrize("job", [grid.calendar_grid])
+def test_one_active_series_fills_several_tasks(spark, job):
+    """Made-up trades: one series of 2,000 is no single task's work, though its rows start as one."""
+    users = spark.createDataFrame([("A", "S1", "USD", 1)], USERS_SCHEMA)
+    trades = spark.createDataFrame([trade(i, "A", "EURUSD", 1.0, 1.0, "2020-06-01 10:00:00", HOUR) for i in range(2000)], TRADES_SCHEMA)
+    sizes = [r["count"] for r in job(users, trades).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 * 122
+    assert max(sizes) < sum(sizes) / 2
