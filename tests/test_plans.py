@@ -41,3 +41,10 @@ def test_table_sizes_read_every_column(spark, sf0001):
     scan = sizes._jdf.queryExecution().executedPlan().toString()
     assert all(f"{name}:" in scan for name in users.columns)
     assert {tuple(r) for r in sizes.collect()} == {("users", users.count(), 4), ("none", 0, 4)}
+
+
+@pytest.mark.parametrize("name", ["daily_trading_report"])
+def test_report_days_are_made_after_rows_moved_and_sorted(spark, sf0001, name):
+    steps = [line.lstrip(" +-:") for line in _plan(getattr(jobs, name)(spark, sf0001)).splitlines()]
+    moved = next(i for i, step in enumerate(steps) if step.startswith(("Exchange", "Sort", "BroadcastExchange")))
+    assert any(step.startswith("Generate explode") for step in steps[:moved])
