@@ -182,7 +182,7 @@ def test_expand_copies_small_and_chunked_counts(spark):
     assert sorted((r.k, r.i) for r in out) == expected
 
 
-@pytest.mark.parametrize("job", [grid.calendar_grid, grid.report_row_number])
+@pytest.mark.parametrize("job", [grid.calendar_grid, grid.report_row_number, report.grid_with_metrics])
 def test_one_active_series_fills_several_tasks(spark, job):
     """Made-up trades: one series of 2,000 is no single task's work, though its rows start as one."""
     users = spark.createDataFrame([("A", "S1", "USD", 1)], USERS_SCHEMA)
