@@ -43,7 +43,7 @@ def test_table_sizes_read_every_column(spark, sf0001):
     assert {tuple(r) for r in sizes.collect()} == {("users", users.count(), 4), ("none", 0, 4)}
 
 
-@pytest.mark.parametrize("name", ["daily_trading_report"])
+@pytest.mark.parametrize("name", ["daily_trading_report", "daily_trading_report_dense"])
 def test_report_days_are_made_after_rows_moved_and_sorted(spark, sf0001, name):
     steps = [line.lstrip(" +-:") for line in _plan(getattr(jobs, name)(spark, sf0001)).splitlines()]
     moved = next(i for i, step in enumerate(steps) if step.startswith(("Exchange", "Sort", "BroadcastExchange")))
