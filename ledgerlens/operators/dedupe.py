@@ -27,9 +27,9 @@ def extra_copies(df: DataFrame) -> DataFrame:
     return expand_copies(grouped, _COPIES, F.lit(1), "__copy").select(*cols)
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Each distinct whole row once."""
-    return df.distinct()
+def distinct_rows(df: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """Each distinct whole row once. With ``key``, rows that are equal there must be copies, and only it is compared."""
+    return df.dropDuplicates(key) if key else df.distinct()
 
 
 def duplicate_count(df: DataFrame) -> DataFrame:

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import clean_symbol
@@ -18,34 +17,34 @@ from ledgerlens.sources.tables import StoredTable
 ROUNDING = 1e-12
 
 
-@dataclass
-class Merge:
-    """What a feed does to stored trades: all trades afterwards, rejected feed rows and restated daily volumes."""
+def trade_versions(trades: DataFrame, feed: DataFrame) -> DataFrame:
+    """Each trade as stored and as the feed leaves it, marked ``old`` and ``new``; a trade that stays as it is has both marks.
 
-    trades: DataFrame
-    rejected: DataFrame
-    volumes: DataFrame
-    changed: DataFrame
+    Per trade id the latest good feed row replaces the stored trade or adds one, unless
+    the stored trade has the very same values. ``trades`` holds each id once.
+    """
+    kept = trades.select("trade_id", F.struct(*TRADE_COLUMNS).alias("kept"))
+    latest = latest_versions(parse_feed(feed).where(F.col("reason").isNull()))
+    sent = latest.select("trade_id", F.struct(*TRADE_COLUMNS).alias("sent"))
+    same = reduce(lambda a, b: a & b, [F.col(f"kept.{c}").eqNullSafe(F.col(f"sent.{c}")) for c in TRADE_COLUMNS])
 
+    def version(trade: str, old: bool, new: bool) -> Column:
+        return F.struct(*[F.col(f"{trade}.{c}").alias(c) for c in TRADE_COLUMNS], F.lit(old).alias("old"), F.lit(new).alias("new"))
 
-def changed_trades(trades: DataFrame, feed: DataFrame) -> DataFrame:
-    """The latest good version of each trade in the feed, unless the stored trade has the very same values."""
-    latest = latest_versions(parse_feed(feed).where(F.col("reason").isNull()))
-    same = reduce(lambda a, b: a & b, [latest[c].eqNullSafe(trades[c]) for c in TRADE_COLUMNS])
-    return latest.join(trades, (latest["trade_id"] == trades["trade_id"]) & same, "left_anti")
+    versions = (
+        F.when(F.col("kept").isNull(), F.array(version("sent", False, True)))
+        .when(F.col("sent").isNull() | same, F.array(version("kept", True, True)))
+        .otherwise(F.array(version("kept", True, False), version("sent", False, True))))
+    return kept.join(sent, "trade_id", "full").select(F.inline(versions))
 
 
-def restated_volumes(trades: DataFrame, changed: DataFrame) -> DataFrame:
+def restated_volumes(versions: DataFrame) -> DataFrame:
     """Daily volumes per series whose trade count or volume the changed trades alter, before and after.
 
     Only the days and series that a changed trade leaves or enters are summed. A
     volume counts as altered by what the changed trades add and take away, so that
     a small correction shows beside huge volumes.
     """
-    ids = changed.select("trade_id", F.lit(True).alias("replaced"))
-    before = trades.select(*TRADE_COLUMNS).join(ids, "trade_id", "left")
-    versions = before.select(*TRADE_COLUMNS, F.lit(True).alias("old"), F.col("replaced").isNull().alias("new")).unionByName(
-        changed.select(*TRADE_COLUMNS, F.lit(False).alias("old"), F.lit(True).alias("new")))
     counted = valid_trades(versions).where(F.col("close_time").isNotNull()).withColumns(
         {DAY: F.to_date("close_time"), "symbol": clean_symbol(F.col("symbol"))})
     group = [DAY, *SERIES]
@@ -67,25 +66,15 @@ def restated_volumes(trades: DataFrame, changed: DataFrame) -> DataFrame:
         *group, "old_count", "new_count", "old_volume", "new_volume")
 
 
-def merge_feed(trades: DataFrame, feed: DataFrame) -> Merge:
-    """Merge a raw feed into trades that are stored once each.
-
-    Per trade id the latest good feed row replaces the stored trade or adds one;
-    bad rows are kept aside with their reason. Merging the same feed again changes nothing.
-    """
-    changed = stored(changed_trades(trades, feed), "changed_trades")
-    merged = trades.select(*TRADE_COLUMNS).join(changed.select("trade_id"), "trade_id", "left_anti").unionByName(changed)
-    rejected = parse_feed(feed).where(F.col("reason").isNotNull())
-    return Merge(merged, rejected, restated_volumes(trades, changed), changed)
-
-
-def restate(table: StoredTable, rejected: StoredTable, feed: DataFrame) -> DataFrame:
+def restate(table: StoredTable, rejected: StoredTable, feed: DataFrame, trades: DataFrame | None = None) -> DataFrame:
     """Merge a feed into a stored table of trades and return the daily volumes that this restates.
 
-    The feed's bad rows replace those of the last merge in ``rejected``. A feed without news leaves the trades' table as it is.
+    ``trades`` are the trades to begin with, each once, if the table does not exist yet. The feed's bad rows, each with
+    its reason, replace those of the last merge in ``rejected``. A feed without news leaves the trades' table as it is.
     """
-    merge = merge_feed(table.read(), feed)
-    rejected.replace(merge.rejected)
-    if not merge.changed.isEmpty():
-        table.replace(merge.trades)
-    return merge.volumes
+    begun = table.exists()
+    versions = stored(trade_versions(table.read() if begun or trades is None else trades, feed), "trade_versions")
+    rejected.replace(parse_feed(feed).where(F.col("reason").isNotNull()))
+    if not begun or not versions.where(F.col("old") != F.col("new")).isEmpty():
+        table.replace(versions.where("new").select(*TRADE_COLUMNS))
+    return restated_volumes(versions)

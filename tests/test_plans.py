@@ -3,6 +3,8 @@
 import pytest
 
 from ledgerlens import jobs
+from ledgerlens.operators.dedupe import distinct_rows
+from ledgerlens.plans.restatement import trade_versions
 from ledgerlens.sources.catalog import table_sizes
 from ledgerlens.sources.folder import read_table
 
@@ -48,3 +50,9 @@ def test_report_days_are_made_after_rows_moved_and_sorted(spark, sf0001, name):
     steps = [line.lstrip(" +-:") for line in _plan(getattr(jobs, name)(spark, sf0001)).splitlines()]
     moved = next(i for i, step in enumerate(steps) if step.startswith(("Exchange", "Sort", "BroadcastExchange")))
     assert any(step.startswith("Generate explode") for step in steps[:moved])
+
+
+def test_a_merge_moves_the_trades_once(spark, sf0001):
+    trades = distinct_rows(read_table(spark, sf0001, "trades"), ["trade_id"])
+    plan = _plan(trade_versions(trades, read_table(spark, sf0001, "trade_feed")))
+    assert plan.count("Exchange hashpartitioning") == 2, "one for the trades and one for the feed"
