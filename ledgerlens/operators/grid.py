@@ -79,16 +79,24 @@ def grid_pairs(users: DataFrame, trades: DataFrame) -> DataFrame:
     return pairs.withColumn("row_offset", F.coalesce(F.sum("n_trades").over(before), F.lit(0)))
 
 
-def dealt_pieces(df: DataFrame, count: str, first: Column, chunk: int = COPY_CHUNK) -> DataFrame:
+def dealt_pieces(
+    df: DataFrame, count: str, first: Column, chunk: int = COPY_CHUNK, together: list[str] | None = None
+) -> DataFrame:
     """Rows that stand for ``count`` numbered copies, cut into pieces of at most ``chunk`` numbers and dealt to all tasks.
 
     A piece's copies are numbered from ``first_copy`` to ``last_copy``. Dealing them
     before any copy is made moves little and leaves every task about as many copies to make.
+    The first pieces of rows that are equal in the columns ``together`` go to the same task, and
+    so do the second ones. So a task's copies have few different values there, and files stay small.
     """
     n = F.col(count)
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = df.where(n > 0).withColumn("__first", first).withColumn(
-        "__piece", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("int")))).repartition(tasks)
+        "__piece", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("int"))))
+    if together:
+        pieces = pieces.repartition(tasks, *together, "__piece").sortWithinPartitions(*together)
+    else:
+        pieces = pieces.repartition(tasks)
     return pieces.withColumns({
         "first_copy": F.col("__first") + F.col("__piece") * chunk,
         "last_copy": F.col("__first") + F.least(n, (F.col("__piece") + 1) * chunk) - 1}).drop("__first", "__piece")
@@ -124,7 +132,7 @@ def calendar_grid(
     users: DataFrame, trades: DataFrame, start: dt.date = REPORT_START, end: dt.date = REPORT_END
 ) -> DataFrame:
     """Every report day crossed with every enabled account-trade pairing, with the series' first close time."""
-    pieces = dealt_pieces(grid_pairs(users, trades), "n_trades", F.lit(1), copies_per_piece(start, end))
+    pieces = dealt_pieces(grid_pairs(users, trades), "n_trades", F.lit(1), copies_per_piece(start, end), ACCOUNT)
     copies = each_copy(pieces, "__copy")
     return copies.select(
         F.explode(calendar_days(start, end)).alias(DAY), *ACCOUNT, "symbol", "currency", "date_first_trade")
@@ -135,7 +143,7 @@ def report_row_number(
 ) -> DataFrame:
     """The grid with each (day, account, raw symbol) group's rows numbered 1..n by currency, NULL last."""
     pairs = grid_pairs(users, trades)
-    pieces = dealt_pieces(pairs, "n_trades", F.col("row_offset") + 1, copies_per_piece(start, end))
+    pieces = dealt_pieces(pairs, "n_trades", F.col("row_offset") + 1, copies_per_piece(start, end), ACCOUNT)
     copies = each_copy(pieces, "row_number")
     return copies.select(
         F.explode(calendar_days(start, end)).alias(DAY), *ACCOUNT, "symbol", "currency",

@@ -190,3 +190,12 @@ def test_one_active_series_fills_several_tasks(spark, job):
     sizes = [r["count"] for r in job(users, trades).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 2000 * 122
     assert max(sizes) < sum(sizes) / 2
+
+
+@pytest.mark.parametrize("job", [grid.calendar_grid, grid.report_row_number])
+def test_an_ordinary_account_stays_in_one_task(spark, job):
+    """Made-up trades: 20 symbols of each account are written together, so its hashes are stored once, not in every file."""
+    users = spark.createDataFrame([(f"A{i}", "S1", "USD", 1) for i in range(10)], USERS_SCHEMA)
+    rows = [trade(20 * i + k, f"A{i}", f"X{k}", 1.0, 1.0, "2020-06-01 10:00:00", HOUR) for i in range(10) for k in range(20)]
+    tasks = job(users, spark.createDataFrame(rows, TRADES_SCHEMA)).groupBy("login_hash", F.spark_partition_id()).count().collect()
+    assert [r["count"] for r in tasks] == [20 * 122] * 10
