@@ -52,6 +52,13 @@ def test_report_days_are_made_after_rows_moved_and_sorted(spark, sf0001, name):
     assert any(step.startswith("Generate explode") for step in steps[:moved])
 
 
+def test_daily_volumes_are_summed_once(spark, sf0001):
+    """Besides the stored daily volumes, only the grid and its list of series read the trades."""
+    plan = _plan(jobs.grid_with_metrics(spark, sf0001))
+    assert plan.count("volume:double,contractsize:double") == 0
+    assert plan.count("daily_volume:double") >= 2
+
+
 def test_a_merge_moves_the_trades_once(spark, sf0001):
     trades = distinct_rows(read_table(spark, sf0001, "trades"), ["trade_id"])
     plan = _plan(trade_versions(trades, read_table(spark, sf0001, "trade_feed")))
